@@ -122,7 +122,7 @@ def history_ranks(
         exprs.append(
             F.when(
                 F.first(v, ignorenulls=True).isNotNull(),
-                (below + (equal + F.lit(1)) / F.lit(2.0)) / F.count(c),
+                F.try_divide(below + (equal + F.lit(1)) / F.lit(2.0), F.count(c)),
             ).alias(f"{c}_rank")
         )
     return rows.groupBy(spec.entity).agg(*exprs)
