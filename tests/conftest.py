@@ -58,14 +58,26 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
+def _rounded(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_rounded(v) for v in x)
+    return x
+
+
 def _sort_key(row: tuple) -> str:
-    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+    return repr(_rounded(row))
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b
