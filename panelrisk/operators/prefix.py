@@ -50,6 +50,9 @@ def running_totals(
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     ).checkpoint(eager=True)
+    # Fresh column ids, so the checkpointed rows can be joined with plans built
+    # from the same input without ambiguous references.
+    ordered = ordered.select(*[F.col(c).alias(c) for c in ordered.columns])
 
     local = Window.partitionBy(_SLICE, *group_cols).orderBy(_POS).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
