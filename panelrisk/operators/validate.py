@@ -27,16 +27,25 @@ def with_statement_date(statements: DataFrame, date_text: str = "S_2") -> DataFr
 
 
 def distinct_records(statements: DataFrame, key: str = "row_seq") -> DataFrame:
-    """One row per record key. Rows with an equal key are copies, so any copy will do.
+    """One row per record key.
 
-    The shuffle is on the record key, which is spread evenly even when one
-    customer holds a large share of the rows.
+    Rows with an equal key are exact copies, so de-duplicating the whole
+    (already pruned) row is the same as keeping one row per key. It plans as a
+    hash aggregate with map-side combining, with no sort, and its shuffle is
+    keyed by the full row, so it spreads evenly even when one customer holds a
+    large share of the rows.
     """
-    return statements.dropDuplicates([key])
+    if key not in statements.columns:
+        raise ValueError(f"the record key {key} must be among the columns")
+    return statements.distinct()
 
 
 def valid_statements(statements: DataFrame, date_text: str = "S_2") -> DataFrame:
-    """Rows with a real statement date, each record once, with ``statement_date`` added."""
+    """Rows with a real statement date, each record once, with ``statement_date`` added.
+
+    Project ``statements`` to the needed columns first: the de-duplication keeps
+    every column it is given.
+    """
     dated = with_statement_date(statements, date_text).filter(F.col(DATE_COL).isNotNull())
     return distinct_records(dated)
 

@@ -36,8 +36,8 @@ class Inputs:
 
     def panel(self, columns: list[str]) -> DataFrame:
         """Valid statements, one per record, with NaN as null in ``columns``."""
-        valid = valid_statements(self.statements)
-        valid = valid.select("customer_ID", "statement_date", "row_seq", *columns)
+        raw = self.statements.select("customer_ID", "S_2", "row_seq", *columns)
+        valid = valid_statements(raw).select("customer_ID", "statement_date", "row_seq", *columns)
         return nan_as_null(valid, [c for c in columns if c in STATEMENT_MEASURES])
 
 

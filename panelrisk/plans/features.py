@@ -82,12 +82,22 @@ def customer_recent_window_stats(spark: SparkSession, base_dir: str) -> DataFram
     inp = Inputs(spark, base_dir)
     cols = inp.roles.numeric
     wide = H.recent_window_stats(inp.panel(cols), cols, (3, 6))
-    parts = [
-        to_long(wide, ["customer_ID"], cols, {"mean": f"last{n}_mean", "std": f"last{n}_std", "sum": f"last{n}_sum"})
-        .select("customer_ID", "feature", F.lit(n).alias("n"), "mean", "std", "sum")
-        for n in (3, 6)
-    ]
-    return parts[0].unionByName(parts[1])
+    return wide.select(
+        "customer_ID",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("feature"),
+                        F.lit(n).alias("n"),
+                        *[F.col(f"{c}_last{n}_{s}").cast("double").alias(s) for s in ("mean", "std", "sum")],
+                    )
+                    for n in (3, 6)
+                    for c in cols
+                ]
+            )
+        ),
+    )
 
 
 CUSTOMER_RECENT_WINDOW_STATS_SQL = SQL_NUMERIC_LONG + """
@@ -102,7 +112,7 @@ def _category_panel(inp: Inputs) -> tuple[DataFrame, list[str]]:
     """Valid statements with categorical columns as doubles; text codes through the code table."""
     cats = inp.roles.categorical
     codes = inp.codes
-    valid = valid_statements(inp.statements)
+    valid = valid_statements(inp.statements.select("customer_ID", "S_2", "row_seq", *cats))
     exprs = []
     for c in cats:
         if c in codes:

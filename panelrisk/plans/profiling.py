@@ -305,7 +305,7 @@ def category_frequency_by_class(spark: SparkSession, base_dir: str) -> DataFrame
         (lookup(normalise_code_text(c), codes[c]).cast("double") if c in codes else nan_to_null(c).cast("double")).alias(c)
         for c in cols
     ]
-    labelled = valid_statements(inp.statements).join(
+    labelled = valid_statements(inp.statements.select("customer_ID", "S_2", "row_seq", *cols)).join(
         inp.labels.filter(F.col("target").isNotNull()).select("customer_ID", "target"), "customer_ID"
     )
     long = long_values(labelled.select("target", *exprs), cols, ["target"])
