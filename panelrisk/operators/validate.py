@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import lookup, nan_to_null, normalise_code_text, parse_iso_date
@@ -56,30 +56,56 @@ def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[nan_to_null(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
-def with_validation_reason(
-    statements: DataFrame, codes: Mapping[str, Mapping[str, int]], key: str = "row_seq"
-) -> DataFrame:
-    """Add ``reason``: the first failing check of bad_date, bad_d63, repeat; else ok.
+def failure_reason(codes: Mapping[str, Mapping[str, int]]) -> Column:
+    """bad_date or bad_d63 for a row that fails a row-level check, else null."""
+    d63 = lookup(normalise_code_text("D_63"), codes.get("D_63", {}))
+    return F.when(parse_iso_date("S_2").isNull(), F.lit(REASON_BAD_DATE)).when(d63.isNull(), F.lit(REASON_BAD_D63))
+
+
+def repeated_copies(rows: DataFrame) -> DataFrame:
+    """The second and later copies of each record in ``rows``.
 
-    The first of rows with an equal key is not a repeat. Since such rows are
-    equal, which one is first does not change the counts; ingest time then the
-    physical order pick it deterministically enough for a quarantine table.
+    Copies are equal rows, so grouping by the whole row counts them with a
+    map-side combinable aggregate; each group gives back n - 1 equal rows.
     """
-    d63 = lookup(normalise_code_text("D_63"), codes.get("D_63", {}))
-    copy_number = F.row_number().over(Window.partitionBy(key).orderBy("ingest_ts"))
-    return statements.withColumn(
-        "reason",
-        F.when(parse_iso_date("S_2").isNull(), F.lit(REASON_BAD_DATE))
-        .when(d63.isNull(), F.lit(REASON_BAD_D63))
-        .when(copy_number > 1, F.lit(REASON_REPEAT))
-        .otherwise(F.lit(REASON_OK)),
-    )
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return counted.select(
+        *rows.columns, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy")
+    ).drop("_copy")
+
+
+def quarantine_rows(statements: DataFrame, codes: Mapping[str, Mapping[str, int]], with_repeats: bool = False) -> DataFrame:
+    """Raw rows failing validation, with ``reason``; optionally the repeated copies of valid records too."""
+    reason = failure_reason(codes)
+    failing = statements.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    if not with_repeats:
+        return failing
+    ok = statements.filter(reason.isNull())
+    return failing.unionByName(repeated_copies(ok).withColumn("reason", F.lit(REASON_REPEAT)))
 
 
 def validation_counts(statements: DataFrame, codes: Mapping[str, Mapping[str, int]]) -> DataFrame:
-    """Rows per validation reason, over every raw row, repeats included."""
-    return (
-        with_validation_reason(statements.select("S_2", "D_63", "row_seq", "ingest_ts"), codes)
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per validation reason, over every raw row, repeats included.
+
+    Each row counts under its first failing check: bad_date, bad_d63, then
+    repeat (a later copy of a record already seen); the rest are ok. Only
+    aggregates are used: the repeats are the rows that pass the row checks
+    minus their distinct records.
+    """
+    tagged = statements.select(failure_reason(codes).alias("reason"), "row_seq")
+    failed = tagged.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    per_record = (
+        tagged.filter(F.col("reason").isNull())
+        .groupBy("row_seq")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("ok"), F.sum(F.col("n") - 1).alias("repeat"))
     )
+    passed = per_record.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(REASON_REPEAT).alias("reason"), F.col("repeat").alias("rows")),
+                F.struct(F.lit(REASON_OK).alias("reason"), F.col("ok").alias("rows")),
+            )
+        )
+    ).filter(F.col("rows") > 0)
+    return failed.unionByName(passed)

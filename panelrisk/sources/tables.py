@@ -93,3 +93,27 @@ def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "submissions")
+
+
+def read_statements_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Statements delivered as CSV with a header, typed by the declared schema (no inference).
+
+    White space around values is kept: padded dates and codes are data to validate.
+    """
+    csv_schema = T.StructType(
+        [
+            T.StructField(f.name, T.StringType() if f.name == "ingest_ts" else f.dataType, f.nullable)
+            for f in STATEMENTS_SCHEMA.fields
+        ]
+    )
+    from pyspark.sql import functions as F
+
+    raw = (
+        spark.read.schema(csv_schema)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return raw.withColumn("ingest_ts", F.to_timestamp("ingest_ts"))
