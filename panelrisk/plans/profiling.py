@@ -385,3 +385,46 @@ c as (select range_index, bin, count(*) as n from inr group by all),
 g as (select r::int as range_index, b::int as bin from range(0, 11) t(r), range(0, 100) u(b))
 select g.range_index, g.bin, g.range_index / 10.0 + g.bin / 1000.0 as lower, coalesce(c.n, 0) as count
 from g left join c using (range_index, bin)"""
+
+
+def late_delivery_report(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
+    """Per statement month: valid records, those delivered more than 30 days after the
+    statement date, their share, and the longest delay in days."""
+    inp = Inputs(spark, base_dir)
+    valid = valid_statements(inp.statements.select("customer_ID", "S_2", "row_seq", "ingest_ts"))
+    delay = F.datediff(F.to_date("ingest_ts"), F.col("statement_date"))
+    late = F.col("ingest_ts") > F.date_add(F.col("statement_date"), late_days).cast("timestamp")
+    return (
+        valid.groupBy(F.year("statement_date").alias("year"), F.month("statement_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("statements"), F.count_if(late).alias("late"), F.max(delay).alias("max_delay_days"))
+        .withColumn("late_share", F.col("late") / F.col("statements"))
+        .select("year", "month", "statements", "late", "late_share", "max_delay_days")
+    )
+
+
+LATE_DELIVERY_REPORT_SQL = SQL_VALID_STATEMENTS + """
+select year(statement_date)::int as year, month(statement_date)::int as month, count(*) as statements,
+       count(*) filter (where ingest_ts > (statement_date + interval 30 day)::timestamptz) as late,
+       count(*) filter (where ingest_ts > (statement_date + interval 30 day)::timestamptz) / count(*) as late_share,
+       max(ingest_ts::date - statement_date)::int as max_delay_days
+from valid group by all"""
+
+
+def statement_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer-dates delivered as several distinct records: how many, the seconds between
+    their first and last delivery, and the record in force (latest delivery, then greatest row_seq)."""
+    inp = Inputs(spark, base_dir)
+    valid = valid_statements(inp.statements.select("customer_ID", "S_2", "row_seq", "ingest_ts"))
+    per = valid.groupBy("customer_ID", "statement_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        (F.unix_seconds(F.max("ingest_ts")) - F.unix_seconds(F.min("ingest_ts"))).alias("delivery_gap_seconds"),
+        F.max_by("row_seq", F.struct("ingest_ts", "row_seq")).alias("current_row_seq"),
+    )
+    return per.filter(F.col("records") > 1)
+
+
+STATEMENT_CORRECTIONS_SQL = SQL_VALID_STATEMENTS + """
+select customer_ID, statement_date, count(*) as records,
+       (epoch(max(ingest_ts)) - epoch(min(ingest_ts)))::bigint as delivery_gap_seconds,
+       arg_max(row_seq, (ingest_ts, row_seq)) as current_row_seq
+from valid group by all having count(*) > 1"""

@@ -18,6 +18,8 @@ CASES = [
     (J.category_frequency_by_class, J.CATEGORY_FREQUENCY_BY_CLASS_SQL),
     (J.numeric_histograms, J.NUMERIC_HISTOGRAMS_SQL),
     (J.noise_fine_histogram, J.NOISE_FINE_HISTOGRAM_SQL),
+    (J.late_delivery_report, J.LATE_DELIVERY_REPORT_SQL),
+    (J.statement_corrections, J.STATEMENT_CORRECTIONS_SQL),
 ]
 
 
