@@ -169,12 +169,11 @@ def period_ranks(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     cum = running_totals(counts, ["feature", "period"], [F.col("value")], ["n"])
-    totals = counts.groupBy("feature", "period").agg(F.sum("n").alias("m"))
-    ranked = cum.join(totals, ["feature", "period"]).select(
+    ranked = cum.select(
         "feature",
         "period",
         "value",
-        ((F.col("cum_n") - F.col("n") + (F.col("n") + F.lit(1)) / F.lit(2.0)) / F.col("m")).alias("ym_rank"),
+        ((F.col("cum_n") - F.col("n") + (F.col("n") + F.lit(1)) / F.lit(2.0)) / F.col("total_n")).alias("ym_rank"),
     )
     return queries.join(ranked, ["feature", "period", "value"], "left").select(
         spec.entity, "feature", "ym_rank"

@@ -47,13 +47,7 @@ def cumulative_weights(
         F.lit(1).cast("long").alias("one"),
     )
     cum = running_totals(base, group_cols, [F.col(score).desc(), F.col(key).asc()], ["weight", "pos", "one"])
-    totals = base.groupBy(*group_cols).agg(
-        F.sum("weight").alias("W"),
-        F.sum("pos").alias("P"),
-        F.count_if(F.col(label) == 0).alias("N"),
-        F.count(F.lit(1)).alias("customers"),
-    )
-    return cum.join(totals, group_cols).select(
+    return cum.select(
         *group_cols,
         key,
         score,
@@ -61,10 +55,10 @@ def cumulative_weights(
         "weight",
         F.col("cum_one").alias("position"),
         "cum_pos",
-        (F.col("cum_weight") / F.col("W")).alias("cw"),
-        "P",
-        "N",
-        "customers",
+        (F.col("cum_weight") / F.col("total_weight")).alias("cw"),
+        F.col("total_pos").alias("P"),
+        (F.col("total_one") - F.col("total_pos")).alias("N"),
+        F.col("total_one").alias("customers"),
     )
 
 

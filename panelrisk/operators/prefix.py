@@ -35,7 +35,11 @@ def running_totals(
     prefix: str = "cum_",
     slices: int | None = None,
 ) -> DataFrame:
-    """Add ``cum_<c>`` = sum of ``c`` over rows of the same group up to and including this row.
+    """Add ``cum_<c>`` = sum of ``c`` over rows of the same group up to and including this row,
+    and ``total_<c>`` = sum of ``c`` over the whole group.
+
+    Group totals come from the small per-slice totals, so callers never need a
+    second aggregate (and a second evaluation) of the input.
 
     ``order_cols`` must make the order total within a group (end it with a unique key),
     or rows tied on every order column get an arbitrary but consistent order.
@@ -67,10 +71,12 @@ def running_totals(
     before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*group_cols)
     offsets = slice_totals.select(
         _SLICE,
         *group_cols,
         *[F.coalesce(F.sum(f"_slice_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.sum(f"_slice_{c}").over(whole).alias(f"total_{c}") for c in sum_cols],
     )
     if offsets.count() <= MAX_BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(offsets)
@@ -79,4 +85,5 @@ def running_totals(
     return joined.select(
         *out_cols,
         *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
+        *[F.col(f"total_{c}") for c in sum_cols],
     )
