@@ -40,6 +40,11 @@ def distinct_records(statements: DataFrame, key: str = "row_seq") -> DataFrame:
     return statements.distinct()
 
 
+def dated_statements(statements: DataFrame, date_text: str = "S_2") -> DataFrame:
+    """Rows with a real statement date, with ``statement_date`` added; repeated records kept."""
+    return with_statement_date(statements, date_text).filter(F.col(DATE_COL).isNotNull())
+
+
 def valid_statements(statements: DataFrame, date_text: str = "S_2") -> DataFrame:
     """Rows with a real statement date, each record once, with ``statement_date`` added.
 
