@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library benefits from: UTC timestamps so that
 # ingest times compare the same everywhere, AQE for runtime re-planning of
-# joins and skewed partitions, and no web UI.
+# joins and skewed partitions, RocksDB streaming state, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication keeps every record key seen; RocksDB keeps that
+    # state off the JVM heap and spills it to local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
