@@ -187,8 +187,8 @@ def run_submission_scores_stream(
         changed = batch.select("submission_id", "customer_ID", F.col("latest.prediction").alias("prediction"))
         update_log.write_batch(changed, batch_id, pred_log)
         touched = batch.select("submission_id").distinct()
-        preds = update_log.current(spark, pred_log, ["submission_id", "customer_ID"])
-        preds = preds.join(touched, "submission_id", "left_semi").join(labels, "customer_ID")
+        preds = update_log.current(spark, pred_log, ["submission_id", "customer_ID"], only=touched)
+        preds = preds.join(labels, "customer_ID")
         scores = risk_scores(preds, ["submission_id"]).select("submission_id", "customers", "capture", "gini", "score")
         update_log.write_batch(scores, batch_id, score_log)
 
