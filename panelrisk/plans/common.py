@@ -59,7 +59,8 @@ def to_long(df: DataFrame, keys: list[str], columns: list[str], stats: dict[str,
     )
 
 
-_MEASURE_LIST = ", ".join(STATEMENT_MEASURES)
+# Measure columns as a SQL list, in delivery order.
+SQL_MEASURE_LIST = ", ".join(STATEMENT_MEASURES)
 
 # DuckDB: valid statements (a real yyyy-MM-dd date after stripping white space),
 # one row per row_seq, as CTE ``valid`` with ``statement_date`` added.
@@ -83,8 +84,8 @@ SQL_NUMERIC_LONG = (
 long as (
   select customer_ID, statement_date, row_seq, feature,
          case when isnan(value) then null else value end as value
-  from (select customer_ID, statement_date, row_seq, {_MEASURE_LIST} from valid)
-  unpivot include nulls (value for feature in ({_MEASURE_LIST}))
+  from (select customer_ID, statement_date, row_seq, {SQL_MEASURE_LIST} from valid)
+  unpivot include nulls (value for feature in ({SQL_MEASURE_LIST}))
   where feature in (select column_name from column_roles where role = 'numeric')
 )"""
 )

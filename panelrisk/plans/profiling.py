@@ -14,7 +14,7 @@ from panelrisk.functions.columns import lookup, nan_to_null, normalise_code_text
 from panelrisk.operators.history import long_values
 from panelrisk.operators.profile import equal_width_histogram
 from panelrisk.operators.validate import valid_statements, with_statement_date
-from panelrisk.plans.common import SQL_NUMERIC_LONG, SQL_VALID_STATEMENTS, Inputs, _MEASURE_LIST
+from panelrisk.plans.common import SQL_NUMERIC_LONG, SQL_VALID_STATEMENTS, Inputs, SQL_MEASURE_LIST
 from panelrisk.sources.tables import STATEMENTS_SCHEMA
 
 
@@ -135,7 +135,7 @@ with per as (
   union all select 'S_2', coalesce(sum(octet_length(S_2::blob)), 0)::bigint from statements
   union all select 'D_63', coalesce(sum(octet_length(D_63::blob)), 0)::bigint from statements
   union all select 'D_64', coalesce(sum(octet_length(D_64::blob)), 0)::bigint from statements
-  {" ".join(f"union all select '{c}', (count(*) * 8)::bigint from statements" for c in _MEASURE_LIST.split(", "))}
+  {" ".join(f"union all select '{c}', (count(*) * 8)::bigint from statements" for c in SQL_MEASURE_LIST.split(", "))}
   union all select 'B_31', (count(*) * 8)::bigint from statements
   union all select 'row_seq', (count(*) * 8)::bigint from statements
   union all select 'ingest_ts', (count(*) * 8)::bigint from statements
@@ -287,10 +287,10 @@ l as (
   select year(statement_date)::int as year, month(statement_date)::int as month, cohort_year, cohort_month,
          feature, value
   from (select statement_date, customer_ID, D_63, D_64,
-               {", ".join(f"case when isnan({c}) then null else {c}::varchar end as {c}" for c in _MEASURE_LIST.split(", "))},
+               {", ".join(f"case when isnan({c}) then null else {c}::varchar end as {c}" for c in SQL_MEASURE_LIST.split(", "))},
                B_31::varchar as B_31 from valid) v
   join cohorts using (customer_ID)
-  unpivot include nulls (value for feature in (D_63, D_64, {_MEASURE_LIST}, B_31))
+  unpivot include nulls (value for feature in (D_63, D_64, {SQL_MEASURE_LIST}, B_31))
 )
 select feature, year, month, cohort_year, cohort_month, count(*) as statements, count(value) as non_null
 from l where feature in (select column_name from column_roles) group by all"""
