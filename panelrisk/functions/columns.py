@@ -30,6 +30,19 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def delivered_after_days(ingest_ts: str | Column, date: str | Column, days: int) -> Column:
+    """True when the delivery instant is later than ``days`` days after midnight UTC of ``date``.
+
+    Epoch seconds and epoch days do not depend on the session time zone.
+    """
+    return F.unix_seconds(col_(ingest_ts)) > (F.unix_date(col_(date)) + F.lit(days)) * F.lit(86400)
+
+
+def delivery_delay_days(ingest_ts: str | Column, date: str | Column) -> Column:
+    """Whole UTC days from ``date`` to the delivery instant."""
+    return (F.floor(F.unix_seconds(col_(ingest_ts)) / F.lit(86400)) - F.unix_date(col_(date))).cast("int")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null; other values, and null, pass through."""
     x = col_(c)

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk import spec as S
-from panelrisk.functions.columns import lookup, nan_to_null, normalise_code_text
+from panelrisk.functions.columns import (
+    delivered_after_days,
+    delivery_delay_days,
+    lookup,
+    nan_to_null,
+    normalise_code_text,
+)
 from panelrisk.operators.history import long_values
 from panelrisk.operators.profile import equal_width_histogram
 from panelrisk.operators.validate import valid_statements, with_statement_date
@@ -392,8 +398,8 @@ def late_delivery_report(spark: SparkSession, base_dir: str, late_days: int = 30
     statement date, their share, and the longest delay in days."""
     inp = Inputs(spark, base_dir)
     valid = valid_statements(inp.statements.select("customer_ID", "S_2", "row_seq", "ingest_ts"))
-    delay = F.datediff(F.to_date("ingest_ts"), F.col("statement_date"))
-    late = F.col("ingest_ts") > F.date_add(F.col("statement_date"), late_days).cast("timestamp")
+    delay = delivery_delay_days("ingest_ts", "statement_date")
+    late = delivered_after_days("ingest_ts", "statement_date", late_days)
     return (
         valid.groupBy(F.year("statement_date").alias("year"), F.month("statement_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("statements"), F.count_if(late).alias("late"), F.max(delay).alias("max_delay_days"))

@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelrisk.functions.columns import lookup, nan_to_null, normalise_code_text, parse_iso_date
+from panelrisk.functions.columns import (
+    delivered_after_days,
+    lookup,
+    nan_to_null,
+    normalise_code_text,
+    parse_iso_date,
+)
 from panelrisk.operators.metrics import risk_scores
 from panelrisk.sources.tables import STATEMENTS_SCHEMA, SUBMISSIONS_SCHEMA
 from panelrisk.streaming import update_log
@@ -139,7 +145,7 @@ def run_monthly_counts_stream(spark: SparkSession, source_dir: str, log_dir: str
         .filter(F.col("statement_date").isNotNull())
         .dropDuplicates(["row_seq"])
     )
-    late = F.col("ingest_ts") > F.date_add(F.col("statement_date"), LATE_DAYS).cast("timestamp")
+    late = delivered_after_days("ingest_ts", "statement_date", LATE_DAYS)
     cells = valid.groupBy(
         F.year("statement_date").alias("year"), F.month("statement_date").alias("month"), "customer_ID"
     ).agg(F.count(F.lit(1)).alias("statements"), F.count_if(late).alias("late"))

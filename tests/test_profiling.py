@@ -34,3 +34,13 @@ def test_histogram_sums_to_values(spark, sf001):
     bins = {r["feature"]: r["c"] for r in hist.groupBy("feature").count().withColumnRenamed("count", "c").collect()}
     assert set(bins.values()) == {200}
     assert all(v > 0 for v in per.values())
+
+
+def test_late_delivery_ignores_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert_matches_sql(J.late_delivery_report(spark, sf001), sf001, J.LATE_DELIVERY_REPORT_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
