@@ -410,9 +410,9 @@ def late_delivery_report(spark: SparkSession, base_dir: str, late_days: int = 30
 
 LATE_DELIVERY_REPORT_SQL = SQL_VALID_STATEMENTS + """
 select year(statement_date)::int as year, month(statement_date)::int as month, count(*) as statements,
-       count(*) filter (where ingest_ts > (statement_date + interval 30 day)::timestamptz) as late,
-       count(*) filter (where ingest_ts > (statement_date + interval 30 day)::timestamptz) / count(*) as late_share,
-       max(ingest_ts::date - statement_date)::int as max_delay_days
+       count(*) filter (where epoch(ingest_ts) > epoch(statement_date::timestamp) + 30 * 86400) as late,
+       count(*) filter (where epoch(ingest_ts) > epoch(statement_date::timestamp) + 30 * 86400) / count(*) as late_share,
+       max(floor(epoch(ingest_ts) / 86400) - epoch(statement_date::timestamp) / 86400)::int as max_delay_days
 from valid group by all"""
 
 
