@@ -73,3 +73,16 @@ def test_exact_median_even_and_odd(spark):
     )
     got = {r["feature"]: r["median"] for r in D.exact_medians(df).collect()}
     assert got == {"a": 2.5, "b": 5.0}
+
+
+def test_level_overrides_use_the_helper_column(spark):
+    rules = [
+        D.OverrideRule(0.30, 0.35, "h", "le", 6, 0.32),
+        D.OverrideRule(0.30, 0.35, "h", "eq", 7, 0.31),
+        D.OverrideRule(0.67, 0.70, "h", "in", (15, 16), 0.68),
+    ]
+    df = spark.createDataFrame(
+        [(0.305, 2), (0.349, 7), (0.36, 7), (0.69, 16), (0.69, 14), (None, 7)], "x double, h int"
+    )
+    got = [None if r[0] is None else round(r[0], 5) for r in df.select(D.apply_overrides("x", rules)).collect()]
+    assert got == [0.32, 0.31, 0.36, 0.68, 0.69, None]
