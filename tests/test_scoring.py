@@ -52,3 +52,13 @@ def test_auc_with_ties(spark):
         [("f", 1.0, 0, 1), ("f", 2.0, 1, 1), ("f", 3.0, 1, 0)], "feature string, value double, pos long, neg long"
     )
     assert auc_from_counts(df).collect()[0]["auc"] == pytest.approx(0.875)
+
+
+def test_risk_evaluator_matches_function(spark):
+    from panelrisk.modeling.evaluation import RiskScoreEvaluator
+
+    df = spark.createDataFrame(
+        [(str(i), t, float(5 - i)) for i, t in enumerate([1, 0, 1, 0, 0])], "customer_ID string, target int, margin double"
+    )
+    assert RiskScoreEvaluator().evaluate(df) == pytest.approx(0.5097, abs=1e-4)
+    assert RiskScoreEvaluator().isLargerBetter()
