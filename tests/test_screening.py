@@ -39,10 +39,48 @@ def test_approx_distinct_close(spark, sf001):
     assert all(abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
 
 
+def _numeric_values(sf001) -> dict[str, list[float]]:
+    from panelrisk.plans.common import SQL_NUMERIC_LONG
+
+    rows = duck(sf001).execute(SQL_NUMERIC_LONG + " select feature, value from long where value is not null").fetchall()
+    out: dict[str, list[float]] = {}
+    for f, v in rows:
+        out.setdefault(f, []).append(v)
+    return out
+
+
+def _rank_interval(values: list[float], v: float) -> tuple[int, int]:
+    below = sum(1 for x in values if x < v)
+    upto = sum(1 for x in values if x <= v)
+    return below + 1, upto
+
+
 def test_approx_quantiles_rank_error(spark, sf001):
-    q = A.approx_feature_quantiles(spark, sf001)
-    assert q.count() == 9 * 9
-    assert q.filter(F.col("value").isNull()).count() == 0
+    values = _numeric_values(sf001)
+    got = A.approx_feature_quantiles(spark, sf001).collect()
+    assert len(got) == 9 * len(values)
+    for r in got:
+        col = values[r["feature"]]
+        n = len(col)
+        lo, hi = _rank_interval(col, r["value"])
+        target = r["q"] * n
+        assert r["value"] in col
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["feature"], r["q"])
+
+
+def test_approx_median_fill_is_near_the_middle(spark, sf001):
+    values = _numeric_values(sf001)
+    filled = A.approx_median_impute(spark, sf001)
+    from panelrisk.plans.cleaning import median_impute_features
+
+    exact = median_impute_features(spark, sf001)
+    joined = filled.join(exact.withColumnRenamed("value", "exact"), ["row_seq", "feature"])
+    changed = joined.filter(~F.col("value").eqNullSafe(F.col("exact")))
+    for r in changed.select("feature", "value").distinct().collect():
+        col = values[r["feature"]]
+        n = len(col)
+        lo, hi = _rank_interval(col, r["value"])
+        assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n, r["feature"]
 
 
 def test_approx_median_impute_keeps_values(spark, sf001):
