@@ -23,7 +23,9 @@ def capped_scan(df: DataFrame, columns: Sequence[str], cap: int) -> DataFrame:
     """The chosen columns of at most ``cap`` rows, values unchanged.
 
     The cap is the point of the scan: profiling needs a bounded sample of raw
-    values, and the Parquet scan reads only the chosen columns.
+    values, and the Parquet scan reads only the chosen columns. Spark gathers
+    the capped rows into one partition, which the cap bounds (6,000,000 rows of
+    a few doubles is about 150 MB).
     """
     return df.select(*columns).limit(cap)
 
