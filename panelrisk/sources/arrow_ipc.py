@@ -83,6 +83,13 @@ class ArrowIpcDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source. Its classes are shipped to the Python workers by
+    value, so executors need no installed copy of this package to read."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ArrowIpcDataSource)
 
 
