@@ -192,7 +192,8 @@ def group_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     members = families.union(families.select("component", "component").distinct())
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     members = members.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "size")
-    texts = docs.select("doc_id", "text").join(members, "doc_id").withColumnRenamed("doc_id", "node")
+    # Members grow with the corpus, so they are never broadcast, however few they seem.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").withColumnRenamed("doc_id", "node")
     texts = in_blocks(texts, ["family"], "size", F.col("node"), BLOCK)
     texts = sorted_by(texts, ["family", "part_a", "part_b"])
     groups = components(texts.mapInArrow(_confirmed(width, percent), links), "near-duplicates")
