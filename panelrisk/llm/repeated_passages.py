@@ -266,7 +266,7 @@ def find_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
     dealt = sorted_by(rows.mapInArrow(collect, BLOCKS), ["bucket"]).mapInArrow(compare, BLOCKS)
     whole = shared_files.saved(sorted_by(dealt, ["bucket"]).mapInArrow(by_document, found_type), "repeated-contexts")
     asked = whole.where(F.octet_length("fetch") > 0).select("doc", "text_hash", "fetch")
-    cut = rows.join(asked, ["doc", "text_hash"]).mapInArrow(cut_out, BLOCKS)
+    cut = rows.join(asked.hint("merge"), ["doc", "text_hash"]).mapInArrow(cut_out, BLOCKS)
     edges = sorted_by(sorted_by(cut, ["bucket"]).mapInArrow(match, BLOCKS), ["bucket"]).mapInArrow(by_document, found_type)
     spans = whole.drop("fetch").union(edges.drop("fetch")).groupBy("doc", "text_hash")
     return spans.agg(_union(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans")).where(F.size("spans") > 0)
@@ -308,7 +308,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rows = docs.select("doc_id", text.alias("text"), doc.alias("doc"), F.xxhash64("text").alias("text_hash"))
-    rows = rows.join(spans, ["doc", "text_hash"], "left")
+    rows = rows.join(spans.hint("merge"), ["doc", "text_hash"], "left")
     raw = F.col("text").cast("binary")
 
     def keep(done: Column, span: Column) -> Column:
