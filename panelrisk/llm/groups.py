@@ -53,9 +53,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str], rows: int =
         yield table(waiting)
 
 
-def sorted_by(df: DataFrame, key: list[str]) -> DataFrame:
+def sorted_by(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
     """Rows of a key together in one partition and next to each other."""
-    return df.repartition(*key).sortWithinPartitions(*key)
+    dealt = df.repartition(partitions, *key) if partitions else df.repartition(*key)
+    return dealt.sortWithinPartitions(*key)
 
 
 def components(links: DataFrame, job: str) -> DataFrame:

@@ -263,11 +263,11 @@ def find_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
 
     found_type = f"doc long, text_hash long, spans {SPANS}, fetch binary"
     rows = docs.select(doc, F.xxhash64("text").alias("text_hash"), "text").where(F.octet_length("text") >= length)
-    dealt = sorted_by(rows.mapInArrow(collect, BLOCKS), ["bucket"]).mapInArrow(compare, BLOCKS)
-    whole = shared_files.saved(sorted_by(dealt, ["bucket"]).mapInArrow(by_document, found_type), "repeated-contexts")
+    dealt = sorted_by(rows.mapInArrow(collect, BLOCKS), ["bucket"], buckets).mapInArrow(compare, BLOCKS)
+    whole = shared_files.saved(sorted_by(dealt, ["bucket"], buckets).mapInArrow(by_document, found_type), "repeated-contexts")
     asked = whole.where(F.octet_length("fetch") > 0).select("doc", "text_hash", "fetch")
     cut = rows.join(asked.hint("merge"), ["doc", "text_hash"]).mapInArrow(cut_out, BLOCKS)
-    edges = sorted_by(sorted_by(cut, ["bucket"]).mapInArrow(match, BLOCKS), ["bucket"]).mapInArrow(by_document, found_type)
+    edges = sorted_by(sorted_by(cut, ["bucket"], buckets).mapInArrow(match, BLOCKS), ["bucket"], buckets).mapInArrow(by_document, found_type)
     spans = whole.drop("fetch").union(edges.drop("fetch")).groupBy("doc", "text_hash")
     return spans.agg(_union(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans")).where(F.size("spans") > 0)
 

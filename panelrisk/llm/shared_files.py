@@ -7,6 +7,7 @@ from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrisk.session import new_run_dir
 
@@ -33,3 +34,9 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
 def new_folder(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
+
+
+def in_file_order(index: DataFrame, place: list[str], size: str, task_size: int) -> DataFrame:
+    """Index rows in order of their place in the files, dealt so that a task fetches about ``task_size``."""
+    total = index.agg(F.sum(size)).first()[0] or 0
+    return index.repartitionByRange(int(total // task_size) + 1, *place).sortWithinPartitions(*place)

@@ -23,6 +23,8 @@ from panelrisk.llm.tokens import ENCODE_BYTES, tokenizer_file, word_encoder
 
 BLOCK_IDS = 1 << 16
 PLANES = 4
+# Ids that one task reads back.
+TASK_IDS = 16 << 20
 
 
 class PlaneWriter:
@@ -158,6 +160,6 @@ def read_tokens(index: DataFrame, folder: str) -> DataFrame:
                 )
 
     rows = index.select("doc_id", "file", "part", "first", "n_tokens", "start")
-    rows = rows.repartitionByRange("part", "first").sortWithinPartitions("part", "first")
+    rows = shared_files.in_file_order(rows, ["part", "first"], "n_tokens", TASK_IDS)
     id_type = index.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(decode, f"doc_id {id_type}, start long, n_tokens long, ids binary")

@@ -16,6 +16,8 @@ from panelrisk.llm.texts import column_pieces
 
 # Neighbouring records closer than this are fetched together, up to so many bytes.
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+# Archive bytes that one task reads.
+TASK_BYTES = 16 << 20
 INDEX = ["page_id", "file", "offset", "length", "url", "digest"]
 
 
@@ -141,7 +143,6 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                 types = [*[pa.string()] * 3, pa.int64(), *[pa.string()] * 2, pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
-    rows = index.select("file", "offset", "length")
-    rows = rows.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    rows = shared_files.in_file_order(index.select("file", "offset", "length"), ["file", "offset"], "length", TASK_BYTES)
     shape = "page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
     return rows.mapInArrow(read, shape).withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
