@@ -38,7 +38,7 @@ def profile(column: pa.Array) -> np.ndarray:
 def codewords(classes: int) -> np.ndarray:
     """A row of +1 and -1 per class: every way to split few classes, else a wide random code."""
     if classes <= 7:
-        splits = range(1, 1 << (classes - 1))
+        splits = range(1, 1 << max(classes - 1, 0))
         return np.array([[1 if c and split >> (c - 1) & 1 else -1 for split in splits] for c in range(classes)])
     draw, bits = np.random.default_rng(7), int(np.ceil(15 * np.log2(classes)))
     codes = [draw.choice([-1, 1], (classes, bits)) for _ in range(50)]
