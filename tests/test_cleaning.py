@@ -76,13 +76,14 @@ def test_exact_median_even_and_odd(spark):
 
 
 def test_level_overrides_use_the_helper_column(spark):
+    # Rules made up for the test.
     rules = [
-        D.OverrideRule(0.30, 0.35, "h", "le", 6, 0.32),
-        D.OverrideRule(0.30, 0.35, "h", "eq", 7, 0.31),
-        D.OverrideRule(0.67, 0.70, "h", "in", (15, 16), 0.68),
+        D.OverrideRule(0.10, 0.20, "h", "le", 3, 0.11),
+        D.OverrideRule(0.10, 0.20, "h", "eq", 4, 0.19),
+        D.OverrideRule(0.50, 0.60, "h", "in", (8, 9), 0.55),
     ]
     df = spark.createDataFrame(
-        [(0.305, 2), (0.349, 7), (0.36, 7), (0.69, 16), (0.69, 14), (None, 7)], "x double, h int"
+        [(0.125, 2), (0.175, 4), (0.25, 4), (0.575, 9), (0.575, 7), (None, 4)], "x double, h int"
     )
     got = [None if r[0] is None else round(r[0], 5) for r in df.select(D.apply_overrides("x", rules)).collect()]
-    assert got == [0.32, 0.31, 0.36, 0.68, 0.69, None]
+    assert got == [0.11, 0.19, 0.25, 0.55, 0.575, None]
