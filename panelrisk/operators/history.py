@@ -101,19 +101,33 @@ def recent_window_stats(
 
 
 def history_ranks(
-    panel: DataFrame, columns: Sequence[str], spec: PanelSpec = PanelSpec(), latest: DataFrame | None = None
+    panel: DataFrame,
+    columns: Sequence[str],
+    spec: PanelSpec = PanelSpec(),
+    latest: DataFrame | None = None,
+    shares: int = 1000,
 ) -> DataFrame:
     """``c_rank``: average-tie rank share of the latest value within the entity's own history.
 
     rank = (values below v + (values equal to v + 1) / 2) / non-null values; null if v is null.
-    The latest values (one row per entity) are joined back to the rows; the join
-    is planned by AQE, which broadcasts the per-entity side when it is small
-    and splits a skewed entity's partition otherwise.
+    The latest values (``latest``: one row per entity, with its ``record_count``) are joined
+    back to the rows. An entity with more than 1 / ``shares`` of all rows is spread over
+    several join keys, one per such share, and its counts are added up afterwards. Fewer
+    than ``shares`` entities can be that large, so their list is safe to broadcast.
     """
     if latest is None:
-        latest = panel.groupBy(spec.entity).agg(*last_exprs(columns, spec))
-    latest = latest.select(spec.entity, *[F.col(f"{c}_last").alias(f"_v_{c}") for c in columns])
-    rows = panel.select(spec.entity, *columns).join(latest, spec.entity, "inner")
+        latest = panel.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("record_count"), *last_exprs(columns, spec))
+    total = latest.agg(F.sum("record_count")).scalar()
+    latest = latest.select(
+        spec.entity,
+        F.ceil(F.col("record_count") * shares / total).cast("int").alias("_parts"),
+        *[F.col(f"{c}_last").alias(f"_v_{c}") for c in columns],
+    )
+    large = latest.where("_parts > 1").select(spec.entity, "_parts")
+    part = F.pmod(F.xxhash64(spec.time, spec.tiebreak), F.coalesce("_parts", F.lit(1))).cast("int")
+    rows = panel.join(F.broadcast(large), spec.entity, "left").select(spec.entity, part.alias("_part"), *columns)
+    latest = latest.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    rows = rows.join(latest, [spec.entity, "_part"])
     exprs = []
     for c in columns:
         v = F.col(f"_v_{c}")

@@ -6,7 +6,7 @@ Each returns the table behind a chart, never the chart itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk import spec as S
@@ -66,12 +66,18 @@ from statements"""
 def statement_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last valid statement date, any missing date, and row count, for train and test."""
     inp = Inputs(spark, base_dir)
-    dated = with_dataset(with_statement_date(inp.statements.select("customer_ID", "S_2")), inp.labels)
-    return dated.groupBy("dataset").agg(
-        F.min("statement_date").alias("min_date"),
-        F.max("statement_date").alias("max_date"),
-        F.bool_or(F.col("statement_date").isNull()).alias("has_missing"),
-        F.count(F.lit(1)).alias("rows"),
+    # Summed per customer first, so the join with the labels sees one row per customer.
+    per_customer = with_statement_date(inp.statements.select("customer_ID", "S_2")).groupBy("customer_ID").agg(
+        F.min("statement_date").alias("first"),
+        F.max("statement_date").alias("last"),
+        F.bool_or(F.col("statement_date").isNull()).alias("missing"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return with_dataset(per_customer, inp.labels).groupBy("dataset").agg(
+        F.min("first").alias("min_date"),
+        F.max("last").alias("max_date"),
+        F.bool_or("missing").alias("has_missing"),
+        F.sum("n").alias("rows"),
     )
 
 
@@ -228,26 +234,31 @@ spans as (
 )""" + _sql_histogram("spans", "dataset", "span", 400, "customers")
 
 
-def _cohorts(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("customer_ID").agg(F.max("statement_date").alias("_last")).select(
-        "customer_ID", F.year("_last").alias("cohort_year"), F.month("_last").alias("cohort_month")
-    )
-
+def _by_month_and_cohort(valid: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """Counts per calendar month and cohort, the month in which the customer's history ends.
 
-def statements_by_month_and_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid statements per calendar month, split by the month in which the customer's history ends."""
-    inp = Inputs(spark, base_dir)
-    valid = inp.panel([])
+    Statements are counted per customer and month first. The window that finds the last
+    month then holds one row per month of a customer, however many statements there are.
+    """
+    monthly = valid.groupBy("customer_ID", F.trunc("statement_date", "month").alias("_month")).agg(
+        *[n.alias(c) for c, n in counts.items()]
+    )
+    cohort = F.max("_month").over(Window.partitionBy("customer_ID"))
     return (
-        valid.join(_cohorts(valid), "customer_ID")
+        monthly.withColumn("_cohort", cohort)
         .groupBy(
-            F.year("statement_date").alias("year"), F.month("statement_date").alias("month"), "cohort_year",
-            "cohort_month",
+            F.year("_month").alias("year"), F.month("_month").alias("month"),
+            F.year("_cohort").alias("cohort_year"), F.month("_cohort").alias("cohort_month"),
         )
-        .agg(F.count(F.lit(1)).alias("statements"))
+        .agg(*[F.sum(c).alias(c) for c in counts])
     )
 
 
+def statements_by_month_and_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid statements per calendar month, split by the month in which the customer's history ends."""
+    return _by_month_and_cohort(Inputs(spark, base_dir).panel([]), {"statements": F.count(F.lit(1))})
+
+
 _SQL_COHORTS = """,
 cohorts as (select customer_ID, year(max(statement_date))::int as cohort_year,
                    month(max(statement_date))::int as cohort_month from valid group by customer_ID)"""
@@ -269,10 +280,9 @@ def missingness_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col(c).isNotNull() & ~F.isnan(c)) if types[c] in ("double", "float") else F.col(c).isNotNull()
         for c in cols
     ]
-    keyed = valid.join(_cohorts(valid), "customer_ID")
-    wide = keyed.groupBy(
-        F.year("statement_date").alias("year"), F.month("statement_date").alias("month"), "cohort_year", "cohort_month"
-    ).agg(F.count(F.lit(1)).alias("statements"), *[F.count_if(p).alias(c) for c, p in zip(cols, present)])
+    wide = _by_month_and_cohort(
+        valid, {"statements": F.count(F.lit(1))} | {c: F.count_if(p) for c, p in zip(cols, present)}
+    )
     return wide.select(
         F.inline(
             F.array(

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from panelrisk.operators.gold import gold_features
+from panelrisk.operators.history import history_ranks
 
 
 def _d(month: int) -> dt.date:
@@ -54,3 +55,14 @@ def test_results_survive_repartitioning(spark):
     a = sorted(gold_features(panel.repartition(1), ["x"], ["cat"]).collect())
     b = sorted(gold_features(panel.repartition(7), ["x"], ["cat"]).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("shares", [1, 4, 1000])
+def test_rank_of_a_customer_with_most_rows(spark, shares):
+    """One customer holds most rows; its ranks do not depend on how many keys it is spread over."""
+    rows = [("big", _d(1) + dt.timedelta(days=i), i, float(i % 50)) for i in range(330)] + [("one", _d(1), 0, 1.0)]
+    panel = spark.createDataFrame(rows, "customer_ID string, statement_date date, row_seq int, x double")
+    got = {r["customer_ID"]: r["x_rank"] for r in history_ranks(panel, ["x"], shares=shares).collect()}
+    values = [r[3] for r in rows[:330]]
+    below, equal = sum(v < values[-1] for v in values), values.count(values[-1])
+    assert got == {"big": pytest.approx((below + (equal + 1) / 2) / 330), "one": 1.0}
