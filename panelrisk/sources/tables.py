@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 # Measure columns of the statement extract, in delivery order.
 STATEMENT_MEASURES = [
@@ -117,3 +118,13 @@ def read_statements_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return raw.withColumn("ingest_ts", F.to_timestamp("ingest_ts"))
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was committed there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
