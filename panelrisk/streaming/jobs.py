@@ -24,8 +24,11 @@ from panelrisk.functions.columns import (
     normalise_code_text,
     parse_iso_date,
 )
+from panelrisk.operators.denoise import SnapZeroOneModel
 from panelrisk.operators.metrics import risk_scores
+from panelrisk.operators.silver import SilverFit, silver_columns
 from panelrisk.sources.tables import STATEMENTS_SCHEMA, SUBMISSIONS_SCHEMA
+from panelrisk.spec import ROLE_ORDINAL, ColumnRoles
 from panelrisk.streaming import update_log
 
 LATE_DAYS = 30
@@ -49,42 +52,39 @@ def run_silver_stream(
     source_dir: str,
     target_dir: str,
     checkpoint_dir: str,
-    codes: Mapping[str, Mapping[str, int]] | None = None,
+    roles: ColumnRoles,
+    codes: Mapping[str, Mapping[str, int]],
+    snap: SnapZeroOneModel,
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Append newly delivered valid records to the silver key table at ``target_dir/statements``.
+    """Append newly delivered valid records, in silver form, to ``target_dir/statements``.
 
-    Valid: a real statement date (and, when ``codes`` is given, a known D_63 code).
-    Invalid rows go to ``target_dir/quarantine`` with their reason. Re-delivered
-    records are dropped by streaming de-duplication on ``row_seq``. Runs until
+    Valid means a real statement date and a known D_63 code. Other rows go to
+    ``target_dir/quarantine`` with their reason. Re-delivered records are dropped by
+    streaming de-duplication on ``row_seq``. ``snap`` was fitted before the stream starts.
+    Ordinal levels are stored as ``bigint``, so a later, larger level fits too. Runs until
     the files present at start are processed.
     """
-    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger=1)
-    date = parse_iso_date("S_2")
-    ok = date.isNotNull()
-    reason = F.when(date.isNull(), F.lit("bad_date"))
-    if codes is not None:
-        d63 = lookup(normalise_code_text("D_63"), codes.get("D_63", {}))
-        ok = ok & d63.isNotNull()
-        reason = reason.when(d63.isNull(), F.lit("bad_d63"))
-    tagged = raw.withColumn("_ok", ok).withColumn("reason", reason)
+    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger)
+    dated = raw.withColumn("statement_date", parse_iso_date("S_2"))
+    known = lookup(normalise_code_text("D_63"), codes.get("D_63", {})).isNotNull()
+    reason = F.when(F.col("statement_date").isNull(), "bad_date").when(~known, "bad_d63")
+    projection = silver_columns(roles, codes, SilverFit(snap, dict.fromkeys(roles.names(ROLE_ORDINAL), "bigint")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(F.col("_ok")).withColumn("statement_date", parse_iso_date("S_2"))
-        keys = good.select(
-            "customer_ID",
-            F.year("statement_date").cast("smallint").alias("year"),
-            F.month("statement_date").cast("tinyint").alias("month"),
-            F.dayofmonth("statement_date").cast("tinyint").alias("day"),
-            "row_seq",
-        )
-        update_log.write_batch(keys, batch_id, f"{target_dir}/statements")
-        update_log.write_batch(
-            batch.filter(~F.col("_ok")).drop("_ok"), batch_id, f"{target_dir}/quarantine"
-        )
-
-    deduped = tagged.dropDuplicates(["row_seq"])
+        # Both outputs come from one pass through the de-duplication state.
+        batch.persist()
+        try:
+            good = batch.where("reason is null").select(*projection)
+            update_log.write_batch(good, batch_id, f"{target_dir}/statements")
+            bad = batch.where("reason is not null").drop("statement_date")
+            update_log.write_batch(bad, batch_id, f"{target_dir}/quarantine")
+        finally:
+            batch.unpersist()
+
     q = (
-        deduped.writeStream.foreachBatch(sink)
+        dated.withColumn("reason", reason).dropDuplicates(["row_seq"])
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -92,13 +92,24 @@ def run_silver_stream(
     _run(q)
 
 
-def read_silver_keys(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{target_dir}/statements").drop("batch_id")
+def read_silver(spark: SparkSession, target_dir: str, widths: Mapping[str, str] | None = None) -> DataFrame:
+    """The streamed silver table. ``widths`` names narrower integer types for its ordinal
+    columns; a level that does not fit its type is an error, never a null."""
+    table = spark.read.parquet(f"{target_dir}/statements").drop("batch_id")
+    fits = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
+    narrow = {
+        c: F.when(~F.col(c).between(-fits[t], fits[t] - 1), F.raise_error(F.lit(f"{c} holds levels beyond {t}")))
+        .otherwise(F.col(c)).cast(t)
+        for c, t in (widths or {}).items()
+    }
+    return table.withColumns(narrow) if narrow else table
 
 
-def run_customer_state_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str) -> None:
+def run_customer_state_stream(
+    spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
+) -> None:
     """Per customer: valid record count and the latest statement (date, row_seq, P_2), kept current."""
-    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger=1)
+    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger)
     valid = (
         raw.withColumn("statement_date", parse_iso_date("S_2"))
         .filter(F.col("statement_date").isNotNull())
@@ -133,13 +144,15 @@ def customer_state(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def run_monthly_counts_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str) -> None:
+def run_monthly_counts_stream(
+    spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
+) -> None:
     """Per (statement month, customer): distinct valid records and late ones, kept current.
 
     Late rows update months already reported: the state of every month stays
     open, and each micro-batch emits the (month, customer) cells it changed.
     """
-    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger=1)
+    raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger)
     valid = (
         raw.withColumn("statement_date", parse_iso_date("S_2"))
         .filter(F.col("statement_date").isNotNull())
@@ -173,7 +186,8 @@ def monthly_counts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def run_submission_scores_stream(
-    spark: SparkSession, source_dir: str, labels: DataFrame, work_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_dir: str, labels: DataFrame, work_dir: str, checkpoint_dir: str,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Keep each submission's default-risk score current as prediction rows arrive.
 
@@ -182,7 +196,7 @@ def run_submission_scores_stream(
     submissions it touched over their current predictions (the metric needs
     the whole ordered submission, so it cannot be updated row by row).
     """
-    raw = read_stream(spark, source_dir, SUBMISSIONS_SCHEMA, files_per_trigger=1)
+    raw = read_stream(spark, source_dir, SUBMISSIONS_SCHEMA, files_per_trigger)
     latest = raw.filter(F.col("prediction").isNotNull()).groupBy("submission_id", "customer_ID").agg(
         F.max(F.struct("received_ts", "prediction")).alias("latest")
     )
@@ -192,7 +206,8 @@ def run_submission_scores_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("submission_id", "customer_ID", F.col("latest.prediction").alias("prediction"))
         update_log.write_batch(changed, batch_id, pred_log)
-        touched = batch.select("submission_id").distinct()
+        # Read back from the log: using the batch again would repeat its stateful work.
+        touched = spark.read.parquet(pred_log).where(F.col("batch_id") == batch_id).select("submission_id").distinct()
         preds = update_log.current(spark, pred_log, ["submission_id", "customer_ID"], only=touched)
         preds = preds.join(labels, "customer_ID")
         scores = risk_scores(preds, ["submission_id"]).select("submission_id", "customers", "capture", "gini", "score")

@@ -1,10 +1,14 @@
 """Cleaning jobs against DuckDB over the sf0.01 tables, and hand-computed denoising cases."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import denoise as D
+from panelrisk.operators.silver import SilverFit, silver_columns
 from panelrisk.plans import cleaning as J
+from panelrisk.spec import ColumnRole, ColumnRoles
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -87,3 +91,17 @@ def test_level_overrides_use_the_helper_column(spark):
     )
     got = [None if r[0] is None else round(r[0], 5) for r in df.select(D.apply_overrides("x", rules)).collect()]
     assert got == [0.11, 0.19, 0.25, 0.55, 0.575, None]
+
+
+def test_silver_overrides_compare_the_level_of_the_helper(spark):
+    # Made up for the test: level 4 of the helper is 0.4 with noise, and only that row is moved.
+    roles = ColumnRoles((
+        ColumnRole("spend", "spend_level", 100, None, ()), ColumnRole("helper", "ordinal", 10, 0.0),
+    ))
+    rows = [("a", datetime.date(2018, 1, 1), 1, 0.5, 0.409), ("a", datetime.date(2018, 1, 1), 2, 0.5, 0.309),
+            ("a", datetime.date(2018, 1, 1), 3, 0.5, None)]
+    df = spark.createDataFrame(rows, "customer_ID string, statement_date date, row_seq long, spend double, helper double")
+    rules = {"spend": [D.OverrideRule(0.4, 0.6, "helper", "eq", 4, 0.7)]}
+    fit = SilverFit(D.SnapZeroOneModel(()), {"helper": "tinyint"})
+    got = df.select(*silver_columns(roles, {}, fit, rules)).orderBy("row_seq").collect()
+    assert [(r["spend"], r["helper"]) for r in got] == [(70, 4), (50, 3), (50, None)]
