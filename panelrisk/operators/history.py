@@ -47,25 +47,23 @@ def summary_exprs(columns: Sequence[str]) -> list[Column]:
     return out
 
 
-def last_exprs(columns: Sequence[str], spec: PanelSpec) -> list[Column]:
-    """Value in the latest statement, null if it is null there."""
-    key = spec.order_key()
-    return [F.max_by(c, key).alias(f"{c}_last") for c in columns]
+def last_row(columns: Sequence[str], spec: PanelSpec = PanelSpec()) -> Column:
+    """Aggregate: date, tiebreak and ``columns`` of the latest statement, nulls kept.
 
+    One maximum carries all columns, so the order key is compared and shuffled once, not
+    once per column. Repeated records cannot change it.
+    """
+    return F.max(F.struct(spec.time, spec.tiebreak, *columns))
 
-def first_exprs(columns: Sequence[str], spec: PanelSpec) -> list[Column]:
-    key = spec.order_key()
-    return [F.min_by(c, key).alias(f"{c}_first") for c in columns]
 
+def first_row(columns: Sequence[str], spec: PanelSpec = PanelSpec()) -> Column:
+    """Aggregate: date, tiebreak and ``columns`` of the earliest statement, nulls kept."""
+    return F.min(F.struct(spec.time, spec.tiebreak, *columns))
 
-def customer_summaries(panel: DataFrame, columns: Sequence[str], spec: PanelSpec = PanelSpec()) -> DataFrame:
-    """Wide table: record_count and ``c_mean c_min c_max c_std c_sum c_last c_first`` per column."""
-    return panel.groupBy(spec.entity).agg(
-        F.count(F.lit(1)).alias("record_count"),
-        *summary_exprs(columns),
-        *last_exprs(columns, spec),
-        *first_exprs(columns, spec),
-    )
+
+def latest_rows(panel: DataFrame, columns: Sequence[str], spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """The latest statement of each entity; repeated records may be left in ``panel``."""
+    return panel.groupBy(spec.entity).agg(last_row(columns, spec).alias("_last")).select(spec.entity, "_last.*")
 
 
 def with_position(panel: DataFrame, spec: PanelSpec = PanelSpec(), max_position: int | None = None) -> DataFrame:
@@ -116,7 +114,8 @@ def history_ranks(
     than ``shares`` entities can be that large, so their list is safe to broadcast.
     """
     if latest is None:
-        latest = panel.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("record_count"), *last_exprs(columns, spec))
+        latest = panel.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("record_count"), last_row(columns, spec).alias("_last"))
+        latest = latest.select(spec.entity, "record_count", *[F.col(f"_last.{c}").alias(f"{c}_last") for c in columns])
     total = latest.agg(F.sum("record_count")).scalar()
     latest = latest.select(
         spec.entity,
@@ -158,7 +157,7 @@ def period_ranks(
     panel: DataFrame,
     columns: Sequence[str],
     spec: PanelSpec = PanelSpec(),
-    latest_rows: DataFrame | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Long table (entity, feature, ym_rank): rank of each entity's latest value among
     all statements of the same calendar month, as an average-tie share.
@@ -166,15 +165,14 @@ def period_ranks(
     Month statements are first counted per (feature, month, value), which is
     aggregated map-side; exact counts of smaller values then come from global
     running totals, so no window ever holds a whole month of one feature.
-    Months that hold nobody's latest statement are skipped.
+    Months that hold nobody's latest statement are skipped. ``latest`` holds the latest
+    statement of each entity to rank, by default of every entity in ``panel``.
     """
     period = F.trunc(F.col(spec.time), "month")
-    if latest_rows is None:
-        latest_rows = with_position(panel, spec, 1)
-    queries = long_values(
-        latest_rows.withColumn("period", period), columns, [spec.entity, "period"]
-    )
-    months = latest_rows.select(period.alias("period")).distinct()
+    if latest is None:
+        latest = latest_rows(panel, columns, spec)
+    queries = long_values(latest.withColumn("period", period), columns, [spec.entity, "period"])
+    months = latest.select(period.alias("period")).distinct()
     month_rows = panel.withColumn("period", period).join(F.broadcast(months), "period", "left_semi")
     counts = (
         long_values(month_rows, columns, ["period"])

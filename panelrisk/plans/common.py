@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.operators.validate import nan_as_null, valid_statements
+from panelrisk.operators.validate import dated_statements, nan_as_null, valid_statements
 from panelrisk.sources.tables import STATEMENT_MEASURES, read_labels, read_statements, read_table
 from panelrisk.spec import ColumnRoles, load_codes, load_roles
 
@@ -34,10 +34,14 @@ class Inputs:
     def codes(self) -> dict[str, dict[str, int]]:
         return load_codes(read_table(self.spark, self.base_dir, "category_codes"))
 
-    def panel(self, columns: list[str]) -> DataFrame:
-        """Valid statements, one per record, with NaN as null in ``columns``."""
+    def panel(self, columns: list[str], repeats: bool = False) -> DataFrame:
+        """Valid statements with NaN as null in ``columns``, one per record.
+
+        With ``repeats`` the copies of a record stay, which saves a shuffle where they
+        cannot change the result, as with latest values.
+        """
         raw = self.statements.select("customer_ID", "S_2", "row_seq", *columns)
-        valid = valid_statements(raw).select("customer_ID", "statement_date", "row_seq", *columns)
+        valid = (dated_statements if repeats else valid_statements)(raw).select("customer_ID", "statement_date", "row_seq", *columns)
         return nan_as_null(valid, [c for c in columns if c in STATEMENT_MEASURES])
 
 

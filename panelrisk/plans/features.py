@@ -46,8 +46,8 @@ def customer_last_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value of each numeric column in the customer's latest statement, null kept."""
     inp = Inputs(spark, base_dir)
     cols = inp.roles.numeric
-    wide = inp.panel(cols).groupBy("customer_ID").agg(*H.last_exprs(cols, H.PanelSpec()))
-    return to_long(wide, ["customer_ID"], cols, {"last": "last"})
+    latest = H.latest_rows(inp.panel(cols, repeats=True), cols)
+    return H.long_values(latest, cols, ["customer_ID"]).withColumnRenamed("value", "last")
 
 
 CUSTOMER_LAST_VALUES_SQL = SQL_NUMERIC_LONG + """
@@ -60,10 +60,8 @@ def customer_last_first_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest minus earliest value per customer and numeric column, in double precision."""
     inp = Inputs(spark, base_dir)
     cols = inp.roles.numeric
-    spec = H.PanelSpec()
-    wide = inp.panel(cols).groupBy("customer_ID").agg(
-        *[(F.max_by(c, spec.order_key()) - F.min_by(c, spec.order_key())).alias(f"{c}_diff") for c in cols]
-    )
+    ends = inp.panel(cols, repeats=True).groupBy("customer_ID").agg(H.last_row(cols).alias("last"), H.first_row(cols).alias("first"))
+    wide = ends.select("customer_ID", *[(F.col(f"last.{c}") - F.col(f"first.{c}")).alias(f"{c}_diff") for c in cols])
     return to_long(wide, ["customer_ID"], cols, {"diff": "diff"})
 
 
@@ -177,7 +175,7 @@ def period_rank_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average-tie rank share of each customer's latest value among all statements of its month."""
     inp = Inputs(spark, base_dir)
     cols = inp.roles.numeric
-    return H.period_ranks(inp.panel(cols), cols)
+    return H.period_ranks(inp.panel(cols), cols, latest=H.latest_rows(inp.panel(cols, repeats=True), cols))
 
 
 PERIOD_RANK_LATEST_SQL = SQL_NUMERIC_LONG + """,

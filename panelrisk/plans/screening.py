@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.denoise import exact_medians
-from panelrisk.operators.history import PanelSpec, last_exprs, long_values
+from panelrisk.operators.history import latest_rows, long_values
 from panelrisk.operators.metrics import auc_from_counts
 from panelrisk.operators.profile import equal_width_histogram, pearson, top_k
 from panelrisk.plans.common import SQL_NUMERIC_LONG, Inputs
@@ -15,8 +15,7 @@ from panelrisk.plans.common import SQL_NUMERIC_LONG, Inputs
 
 def latest_labelled_features(inp: Inputs, cols: list[str]) -> DataFrame:
     """One row per labelled customer: target and the latest valid statement's value of ``cols``."""
-    latest = inp.panel(cols).groupBy("customer_ID").agg(*last_exprs(cols, PanelSpec()))
-    latest = latest.select("customer_ID", *[F.col(f"{c}_last").alias(c) for c in cols])
+    latest = latest_rows(inp.panel(cols, repeats=True), cols).select("customer_ID", *cols)
     labels = inp.labels.filter(F.col("target").isNotNull()).select("customer_ID", "target")
     return latest.join(labels, "customer_ID")
 
