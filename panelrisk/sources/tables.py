@@ -65,6 +65,7 @@ CATEGORY_CODES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "statements": STATEMENTS_SCHEMA,
+    "later_statements": STATEMENTS_SCHEMA,
     "default_labels": LABELS_SCHEMA,
     "submissions": SUBMISSIONS_SCHEMA,
     "column_roles": COLUMN_ROLES_SCHEMA,
