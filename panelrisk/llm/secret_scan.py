@@ -14,11 +14,21 @@ LONG_HEX = r"[0-9a-f]{32,}+"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 # Strings that may be keys, and the least entropy (bits per character within any
-# window) that each alphabet must show. A random window of 20 characters has about
-# 3.3 bits in hexadecimal and 4.1 in base 64; words of a language stay below 3.7.
+# window) that each alphabet must show; the first pattern that fits decides. About one
+# in fifty random windows of 20 characters has less than the level of its alphabet.
+# Joined words reach the levels of letters with digits as well, but have their number
+# at an end: those levels need digits between letters. All else, such as file names,
+# paths and base 64 with symbols, must exceed what words usually show.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-LEAST_BITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9+/_=-]+$": 3.8}
+ONE_CASE = "|".join(f"(?=[{c}0-9]{{20}})[0-9]*+[{c}]++[0-9]++[{c}][{c}0-9]*+" for c in ("a-z", "A-Z"))
+LEAST_BITS = {
+    r"^[0-9]+$": 2.55,
+    r"^[0-9a-fA-F]+$": 2.9,
+    rf"(?<![A-Za-z0-9])(?:{ONE_CASE})(?![A-Za-z0-9])": 3.4,
+    r"^[0-9]*+[A-Za-z]++[0-9]++[A-Za-z][A-Za-z0-9]*$": 3.65,
+}
+OTHER_BITS = 3.8
 
 # Look-alikes that are no secrets: samples in manuals, filler and counting digits.
 ALLOWED = r"(?i)example|sample|placeholder|dummy|changeme|x{6,}|0{8,}|12345678|abcdefgh"
@@ -79,8 +89,8 @@ def find_secrets(text: Column, *, allowed: str = ALLOWED) -> Column:
     )
 
     def random_enough(m: Column) -> Column:
-        least = F.when(m["value"].rlike(list(LEAST_BITS)[0]), LEAST_BITS[list(LEAST_BITS)[0]])
-        least = least.otherwise(LEAST_BITS[list(LEAST_BITS)[1]])
+        levels = [F.when(m["value"].rlike(alphabet), bits) for alphabet, bits in LEAST_BITS.items()]
+        least = F.coalesce(*levels, F.lit(OTHER_BITS))
         return m["value"].rlike("[0-9]") & ~m["value"].rlike(allowed) & (window_entropy(m["value"]) >= least)
 
     def with_random(spans: Column) -> Column:

@@ -197,6 +197,22 @@ def test_secrets_are_found_and_masked(spark):
     assert np.allclose([r[0] for r in value.select(window_entropy(F.col("v"))).collect()], [1.0, np.log2(20)])
 
 
+def test_random_keys_of_every_alphabet_are_secrets_and_words_are_not(spark):
+    # Keys drawn at random for this test.
+    draw, lower, upper = random.Random(11), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digits = "0123456789"
+    alphabets = {"digits": digits, "hex": digits + "abcdef", "lower": lower + digits, "base 32": upper + "234567", "mixed": lower + upper + digits}
+    keys = [(name, n, "".join(draw.choices(letters, k=n))) for name, letters in alphabets.items() for n in (20, 24) for _ in range(300)]
+    keys += [("after a name", n, "key_" + key) for name, n, key in keys if name == "lower"]
+    table = spark.createDataFrame(keys, "name string, n int, text string").repartition(4)
+    found = table.groupBy("name", "n").agg(F.avg((F.size(find_secrets(F.col("text"))) > 0).cast("int")).alias("share")).collect()
+    assert len(found) == 12 and all(r.share > 0.93 for r in found), found
+    words = ["internationalization2024", "responsibilitiesofteachers2024", "INTERNATIONALSTANDARDS9001", "notes-from-the-meeting-of-10-may"]
+    words += ["/usr/share/fonts/truetype2/readme", "testUserAccountSettings2", "2024-01-15-release-notes", "11111222221111122222"]
+    ordinary = spark.createDataFrame([(w,) for w in words], "text string")
+    assert [r.text for r in ordinary.where(F.size(find_secrets(F.col("text"))) > 0).collect()] == []
+
+
 def test_personal_data_formats(spark, docs):
     # Contact data made up for this test; the card number is a public test number.
     texts = [None, "mail a.b@c.example.org, 10.0.0.1 or 300.1.1.1", "4111 1111 1111 1111 é +1 (555) 010-9999", "a@b @c.d 1.2.3", "1" * 3000]
