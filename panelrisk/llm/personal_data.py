@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm import boosting
+from panelrisk.llm.shared_files import saved
 from panelrisk.llm.spans import apart_from, as_spans, let, matches
 
 # Possessive repeats and look-behinds find the same matches as the plain formats,
@@ -23,7 +24,22 @@ KINDS = ["email", "ip", "card", "phone"]
 # Generous patterns for the trees to judge: anything around an @, long groups of digits.
 MAIL_LIKE = r"(?<![^\s@<>()\[\],;:])[^\s@<>()\[\],;:]++@[^\s@<>()\[\],;:]++"
 NUMBER_LIKE = r"(?<![0-9])[+(]?[0-9](?:[\x20().+/-]{0,2}[0-9]){6,}+"
-FEATURES = ["length", "digits", "groups", "dots", "plus", "at", "joined_before", "joined_after", "hinted"]
+# Single numbers inside a longer run of digits: card numbers in one piece or in their
+# usual groups, and phone numbers whose last groups are parted by the same character.
+CARD_PARTS = [
+    r"[0-9]{12,19}",
+    r"[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    r"[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{1,3}",
+    r"[0-9]{4}([\x20-])[0-9]{6}\1[0-9]{4,5}",
+]
+CARD_START = r"(?<![0-9])[0-9](?=[0-9]{11,18}(?![0-9])|[0-9]{3}([\x20-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})(?![0-9]))"
+PHONE_PART = (
+    r"\+(?:1[\x20.-]?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}|[0-9]{9,15}"
+    r"|[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,5}\)[\x20.-]?)?[0-9]{1,5}(?:([\x20.-])[0-9]{2,8}(?:\1[0-9]{2,8})*+)?)(?![0-9])"
+)
+MAIL = r"^[\p{L}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}[^\p{L}\p{N}]*$"
+PHONE_HINTS = r"(?i)\b(?:phone|tel|call|fax|mobile)\b"
+FEATURES = ["length", "digits", "groups", "dots", "plus", "at", "joined_before", "joined_after", "hinted", "luhn"]
 HINTS = r"(?i)\b(?:e-?mail|mail|phone|tel|call|fax|mobile|card|visa|account|address|contact|ip)\b"
 CONTEXT = 24
 
@@ -55,14 +71,45 @@ def known_formats(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Everything that looks at all like personal data, with generous limits."""
-    return F.concat(matches(text, MAIL_LIKE, text.contains("@")), matches(text, NUMBER_LIKE, text.rlike("[0-9]")))
+    """Everything that looks at all like personal data, with generous limits.
+
+    Of a run of digits, the single numbers in it are proposed too; runs of more than 19
+    digits are too long for any one number and are proposed only in parts.
+    """
+
+    def parts(start: Column) -> Column:
+        ahead = F.substring(text, start["start"] + 1, F.lit(24))
+        values = F.array(*[F.regexp_extract(ahead, f"^(?:{part})(?![0-9])", 0) for part in CARD_PARTS])
+        place = lambda v: F.struct(start["start"].alias("start"), (start["start"] + F.length(v)).alias("end"), v.alias("value"))
+        return F.transform(F.filter(values, lambda v: v != ""), place)
+
+    has_digit = text.rlike("[0-9]")
+    found = F.concat(
+        matches(text, MAIL_LIKE, text.contains("@")),
+        F.filter(matches(text, NUMBER_LIKE, has_digit), lambda m: F.length(_digits(m["value"])) <= 19),
+        F.flatten(F.transform(matches(text, CARD_START, has_digit), parts)),
+        matches(text, PHONE_PART, text.contains("+")),
+    )
+    return F.array_distinct(found)
+
+
+def _before(text: Column, m: Column) -> Column:
+    return F.substring(text, F.greatest(m["start"] - CONTEXT + 1, F.lit(1)), F.least(m["start"], F.lit(CONTEXT)))
+
+
+def plausible(text: Column, m: Column) -> Column:
+    """Whether a candidate holds up by itself: its form, its length, the Luhn test of cards and what stands around it."""
+    value, digits = m["value"], F.length(_digits(m["value"]))
+    joined = _before(text, m).rlike(r"[\p{L}\p{N}]$") | F.substring(text, m["end"] + 1, F.lit(1)).rlike(r"[\p{L}\p{N}]")
+    card = value.rlike(f"^{CARD}$") & digits.between(12, 19) & _luhn(_digits(value))
+    phone = digits.between(9, 15) & (value.rlike(f"^{PHONE_PART}$") | _before(text, m).rlike(PHONE_HINTS))
+    return F.when(value.contains("@"), value.rlike(MAIL)).otherwise(~joined & (value.rlike(OCTETS) | card | phone))
 
 
 def features(text: Column, m: Column) -> list[Column]:
     """Format and context of a candidate, in the order of ``FEATURES``."""
     value = m["value"]
-    before = F.substring(text, F.greatest(m["start"] - CONTEXT + 1, F.lit(1)), F.least(m["start"], F.lit(CONTEXT)))
+    before = _before(text, m)
     after = F.substring(text, m["end"] + 1, F.lit(1))
     return [
         f.cast("double")
@@ -76,6 +123,7 @@ def features(text: Column, m: Column) -> list[Column]:
             before.rlike(r"[\p{L}\p{N}]$"),
             after.rlike(r"[\p{L}\p{N}]"),
             before.rlike(HINTS),
+            F.length(_digits(value)).between(12, 19) & _luhn(_digits(value)),
         )
     ]
 
@@ -86,35 +134,43 @@ class CandidateModel:
     least_margin: float
 
 
-def fit_candidates(docs: DataFrame, *, sample_docs: int = 20_000, precision: float = 0.98) -> CandidateModel:
-    """Learn which candidates resemble personal data of known format.
+def fit_candidates(docs: DataFrame, *, sample_docs: int = 20_000, max_examples: int = 50_000, precision: float = 0.98) -> CandidateModel:
+    """Learn from format and context which candidates are personal data.
 
-    Looks at the ``sample_docs`` documents with the smallest hash of ``doc_id``. Their
-    candidates that overlap a known format are the examples to accept, the others
-    those to refuse. The margin is set on a held-back half: the lowest from which at
-    least ``precision`` of the accepted ones are right. If there is no such margin, or
-    only one sort of example, the model accepts nothing.
+    Candidates that are ``plausible`` are the examples to accept, the others those to
+    refuse. Equal examples are counted, not repeated; the trees learn from at most ``max_examples`` different ones. Right and wrong examples, inside and
+    outside the known formats, weigh the same. The margin is the lowest from which at
+    least ``precision`` of what the model adds to the known formats is right. All this
+    looks at the ``sample_docs`` documents with the smallest hash of ``doc_id``. If there is no such margin, or only one sort of example, the model
+    accepts nothing.
     """
     chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    docs = docs.join(F.broadcast(chosen), "doc_id")
     text = F.coalesce("text", F.lit(""))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(text.alias("text")).where(text.rlike("[0-9@]"))
+    rows = docs.select(text.alias("text")).where(text.rlike("[0-9@]"))
     rows = rows.select("text", known_formats(F.col("text")).alias("known"), candidates(F.col("text")).alias("found"))
 
     def example(m: Column) -> Column:
-        right = F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return F.array(right.cast("double"), *features(F.col("text"), m))
+        new = ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+        return F.struct(plausible(F.col("text"), m).alias("right"), new.alias("new"), F.array(*features(F.col("text"), m)).alias("x"))
 
-    table = np.array(sorted(r[0] for r in rows.select(F.explode(F.transform("found", example))).collect()), float)
-    if not len(table) or len(np.unique(table[:, 0])) < 2:
+    counted = rows.select(F.inline(F.transform("found", example))).groupBy("right", "new", "x").agg(F.count("*").alias("n"))
+    counted = saved(counted, "personal-data-examples")
+    sorts = {(r["right"], r["new"]): r["n"] for r in counted.groupBy("right", "new").agg(F.sum("n").alias("n")).collect()}
+    if len({right for right, _ in sorts}) < 2:
         return CandidateModel(None, np.inf)
-    y, x, held = table[:, 0], table[:, 1:], np.arange(len(table)) % 2 == 1
-    trees = boosting.fit(x[~held], y[~held], trees=12, depth=3, step=0.4)
-    margin = trees.margin(x[held])
-    order = np.argsort(-margin, kind="stable")
-    right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
-    ends = np.append(margin[order][1:] != margin[order][:-1], True)
-    good = np.flatnonzero(ends & (right >= precision))
-    return CandidateModel(trees, float(margin[order][good[-1]]) if len(good) else np.inf)
+    table = counted.orderBy(F.xxhash64("x"), "x", "right", "new").limit(max_examples).collect()
+    weight = np.array([r["n"] / sorts[r["right"], r["new"]] for r in table]) * sum(sorts.values()) / len(sorts)
+    x, y = np.array([r["x"] for r in table], float), np.array([r["right"] for r in table], float)
+    trees = boosting.fit(x, y, weight=weight, trees=12, depth=3, step=0.4)
+
+    margin = trees.margin_column([F.col("x")[i] for i in range(len(FEATURES))])
+    count = lambda right: F.sum(F.when(F.col("right") == right, F.col("n")).otherwise(0))
+    bins = counted.where("new").groupBy((F.floor(margin * 100) / 100).alias("least")).agg(count(True), count(False)).collect()
+    least, right, wrong = np.array(sorted(map(tuple, bins), reverse=True), float).reshape(-1, 3).T
+    right, wrong = np.cumsum(right), np.cumsum(wrong)
+    good = np.flatnonzero((right > 0) & (right >= precision * (right + wrong)))
+    return CandidateModel(trees, float(least[good[-1]]) if len(good) else np.inf)
 
 
 def find_personal_data(text: Column, model: CandidateModel) -> Column:
@@ -129,7 +185,7 @@ def find_personal_data(text: Column, model: CandidateModel) -> Column:
     def resembles(m: Column) -> Column:
         digits = F.length(_digits(m["value"]))
         dots = F.length(F.regexp_replace(m["value"], r"[^.]", ""))
-        return F.when(m["value"].contains("@"), 0).when(dots == 3, 1).when(digits >= 12, 2).otherwise(3)
+        return F.when(m["value"].contains("@"), 0).when(m["value"].startswith("+"), 3).when(dots == 3, 1).when(digits >= 12, 2).otherwise(3)
 
     def span(m: Column) -> Column:
         kind = F.element_at(F.array(*map(F.lit, KINDS)), resembles(m) + 1)
@@ -139,10 +195,23 @@ def find_personal_data(text: Column, model: CandidateModel) -> Column:
         judge = lambda f: model.trees.margin_column([f[i] for i in range(len(FEATURES))]) >= F.lit(model.least_margin)
         return let(F.array(*features(text, m)), judge)
 
+    def untangled(new: Column) -> Column:
+        """Without spans inside longer ones, and without those that reach from one number into the next."""
+
+        def stays(m: Column, i: Column) -> Column:
+            near = F.slice(new, F.greatest(i - 8, F.lit(0)) + 1, F.lit(18))
+            inside = F.exists(near, lambda o: (o["start"] <= m["start"]) & (m["end"] <= o["end"]) & (o["end"] - o["start"] > m["end"] - m["start"]))
+            first = F.filter(near, lambda o: (o["start"] < m["start"]) & (m["start"] < o["end"]))
+            across = F.exists(first, lambda a: F.exists(near, lambda o: (a["end"] <= o["start"]) & (o["start"] < m["end"])))
+            return ~inside & ~across
+
+        return F.filter(new, stays)
+
     def both(base: Column) -> Column:
         more = base
         if model.trees is not None and np.isfinite(model.least_margin):
-            more = F.concat(base, F.transform(F.filter(apart_from(candidates(text), base), accepted), span))
+            new = F.array_sort(F.filter(apart_from(candidates(text), base), accepted))
+            more = F.concat(base, let(new, lambda found: F.transform(untangled(found), span)))
         return F.struct(F.array_sort(base).alias("base"), F.array_sort(more).alias("spans"))
 
     return let(known_formats(text), both)

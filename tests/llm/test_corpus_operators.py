@@ -223,6 +223,24 @@ def test_personal_data_formats(spark, docs):
     assert fit_candidates(docs.where("false")).trees is None
 
 
+def test_single_numbers_in_long_digit_runs_are_accepted(spark):
+    # Contact data made up for this test; the card numbers are public test numbers.
+    cards = ["4111111111111111", "5555555555554444", "4012 8888 8888 1881", "378282246310005"]
+    texts = [f"words {card} and ann{i}@mail.example.org or +1 (555) 010-99{i + 10} there" for i, card in enumerate(cards * 10)]
+    texts += [f"order {DRAW.randrange(10**15, 10**16)} sent to nobody@home" for _ in range(60)]
+    pairs = {
+        "é 4111111111111111 5555555555554444 é": "card:2:18,card:19:35",
+        "+1 (555) 010-9999 4111111111111111": "phone:0:17,card:18:34",
+        "in 2024 4012 8888 8888 1881 4111 1111 1111 1111.": "card:8:27,card:28:47",
+        "4111111111111112 5555555555554445": "",
+    }
+    table = spark.createDataFrame(list(enumerate([*texts, *pairs])), "doc_id long, text string")
+    found = find_personal_data(F.col("text"), fit_candidates(table))
+    rows = table.where(F.col("doc_id") >= len(texts)).orderBy("doc_id").select(listed(found["base"]), listed(found["spans"])).collect()
+    assert [r[0] for r in rows] == [""] * 4
+    assert [r[1] for r in rows] == list(pairs.values())
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/2", "<p>x</p>"), (3, None, None), (4, "u v", "é" * 90_000), (5, "http://a", ""), (5, "http://a", ""), (None, "n", "<p>x</p>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
