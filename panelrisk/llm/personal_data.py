@@ -134,18 +134,17 @@ class CandidateModel:
     least_margin: float
 
 
-def fit_candidates(docs: DataFrame, *, sample_docs: int = 20_000, max_examples: int = 50_000, precision: float = 0.98) -> CandidateModel:
+def fit_candidates(docs: DataFrame, *, max_examples: int = 50_000, precision: float = 0.98) -> CandidateModel:
     """Learn from format and context which candidates are personal data.
 
     Candidates that are ``plausible`` are the examples to accept, the others those to
-    refuse. Equal examples are counted, not repeated; the trees learn from at most ``max_examples`` different ones. Right and wrong examples, inside and
+    refuse. Equal examples of all documents are counted, not repeated; the trees learn
+    from at most ``max_examples`` different ones. Right and wrong examples, inside and
     outside the known formats, weigh the same. The margin is the lowest from which at
-    least ``precision`` of what the model adds to the known formats is right. All this
-    looks at the ``sample_docs`` documents with the smallest hash of ``doc_id``. If there is no such margin, or only one sort of example, the model
+    least ``precision`` of what the model adds to the known formats is right, over all
+    documents. If there is no such margin, or only one sort of example, the model
     accepts nothing.
     """
-    chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    docs = docs.join(F.broadcast(chosen), "doc_id")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(text.alias("text")).where(text.rlike("[0-9@]"))
     rows = rows.select("text", known_formats(F.col("text")).alias("known"), candidates(F.col("text")).alias("found"))

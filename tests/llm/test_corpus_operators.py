@@ -241,6 +241,17 @@ def test_single_numbers_in_long_digit_runs_are_accepted(spark):
     assert [r[1] for r in rows] == list(pairs.values())
 
 
+def test_rare_examples_in_many_documents_are_learned(spark):
+    # The card numbers are public test numbers.
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    rare = [r[0] for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(20).collect()]
+    pair = F.when(F.col("doc_id").isin(rare), "cards 4111111111111111 5555555555554444").otherwise("order 1234567")
+    table = ids.withColumn("text", pair)
+    found = find_personal_data(F.col("text"), fit_candidates(table))["spans"]
+    rows = table.where(F.col("doc_id").isin(rare)).select(listed(found)).distinct().collect()
+    assert [r[0] for r in rows] == ["card:6:22,card:23:39"]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/2", "<p>x</p>"), (3, None, None), (4, "u v", "é" * 90_000), (5, "http://a", ""), (5, "http://a", ""), (None, "n", "<p>x</p>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
