@@ -92,7 +92,7 @@ class WordIndex:
 class Phrases:
     """The windows of a block of test items, as rows of word numbers."""
 
-    def __init__(self, items: list[str], column: pa.Array, window: int):
+    def __init__(self, items: list[str | None], column: pa.Array, window: int):
         texts = Texts.of(column)
         starts, _, hashes = words(texts)
         self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
@@ -108,7 +108,8 @@ class Phrases:
         self.length = (self.rows >= 0).sum(1)
         self.items: list[set[str]] = [set() for _ in self.rows]
         for k, item in zip(np.ravel(which).tolist(), owners):
-            self.items[k].add(item)
+            if item is not None:
+                self.items[k].add(item)
         pairs = self.rows[:, :-1] * (1 << 32) + self.rows[:, 1:]
         self.pairs = np.unique(pairs[self.rows[:, :-1] >= 0])
 
@@ -154,11 +155,12 @@ def find_leaks(text: Column | str, benchmark: DataFrame, *, window: int = 10, bl
     case. Gives a struct: ``n_words``, ``n_hit`` (words inside any occurrence),
     ``items`` (ids of the test items that occur), ``spans`` (the merged byte ranges of
     hit words) and ``cleaned`` (the text without them; null if nothing was hit). Null
-    texts and items have no words. The test set is written to the shared folder in
+    texts and items have no words. Items without an id are searched and cut out like all
+    others, but cannot be listed in ``items``. The test set is written to the shared folder in
     files of ``block_items`` items, which tasks take one at a time.
     """
     folder = shared_files.new_folder(benchmark.sparkSession, "test-items")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     items.write.option("maxRecordsPerFile", block_items).parquet(folder)
     files = benchmark.sparkSession.read.parquet(folder).inputFiles()
 

@@ -154,6 +154,13 @@ def test_leaks_are_cut_out(spark, docs, empty):
     assert empty.select(find_leaks("text", tests)).count() == 0
 
 
+def test_items_without_id_are_cut_out_too(spark, docs):
+    tests = spark.createDataFrame([(None, PASSAGE), ("c", "one two"), (None, "one two"), (None, None)], "item_id string, text string")
+    rows = docs.select("doc_id", find_leaks("text", tests).alias("found")).where("doc_id in (4, 10)").orderBy("doc_id").collect()
+    assert [r.found["items"] for r in rows] == [["c"], []]
+    assert rows[1].found.n_hit > 0 and PASSAGE[:-1] not in rows[1].found.cleaned
+
+
 def test_quality_counts_and_rules(docs):
     rows = docs.where("doc_id is not null").select("doc_id", judge_quality("text", QualityModel(None, 0.0)).alias("q")).collect()
     for r in rows:
