@@ -11,7 +11,7 @@ from panelrisk.operators.history import long_values
 from panelrisk.operators.metrics import auc_from_counts
 from panelrisk.operators.validate import with_statement_date
 from panelrisk.plans.common import Inputs
-from panelrisk.plans.screening import latest_labelled_features
+from panelrisk.plans.screening import auc_of_all, latest_labelled_features
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
@@ -71,22 +71,23 @@ def binned_aucs(features: DataFrame, cols: list[str], buckets: int = 1000, label
 
     Bin edges come from one multi-column quantile sketch; Spark ML's Bucketizer
     bins all columns in one projection by binary search. Pairs that share a bin
-    count one half, so the error is bounded by the share of such pairs.
+    count one half, so the error is bounded by the share of such pairs. A column
+    without any value has a null AUC.
     """
     probs = [i / buckets for i in range(1, buckets)]
     edges = features.stat.approxQuantile(cols, probs, 1.0 / (4 * buckets))
-    splits = []
-    for e in edges:
-        inner = sorted(set(e))
-        splits.append([float("-inf"), *inner, float("inf")])
-    binned = Bucketizer(
-        splitsArray=splits, inputCols=cols, outputCols=[f"{c}__bin" for c in cols], handleInvalid="keep"
-    ).transform(features.select(label, *cols))
-    long = long_values(binned.select(label, *[F.col(f"{c}__bin").alias(c) for c in cols]), cols, [label])
+    splits = {c: [float("-inf"), *sorted(set(e)), float("inf")] for c, e in zip(cols, edges) if e}
+    filled = list(splits)
+    binned = features.select(label, *filled)
+    if filled:
+        binned = Bucketizer(
+            splitsArray=list(splits.values()), inputCols=filled, outputCols=[f"{c}__bin" for c in filled], handleInvalid="keep"
+        ).transform(binned)
+    long = long_values(binned.select(label, *[F.col(f"{c}__bin").alias(c) for c in filled]), filled, [label])
     counts = long.groupBy("feature", "value").agg(
         F.sum(F.col(label).cast("long")).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    return auc_from_counts(counts).select("feature", "auc", F.abs(F.col("auc") - 0.5).alias("strength"))
+    return auc_of_all(cols, auc_from_counts(counts))
 
 
 def approx_univariate_auc(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,7 +56,10 @@ from corr qualify rank <= 20"""
 
 
 def univariate_aucs(features: DataFrame, cols: list[str], label: str = "target") -> DataFrame:
-    """(feature, auc, strength) with nulls filled by the feature's exact median."""
+    """(feature, auc, strength) with nulls filled by the feature's exact median.
+
+    A feature without any value has a null AUC.
+    """
     long = long_values(features.select(label, *cols), cols, [label])
     medians = exact_medians(long)
     # One row per feature column: a broadcast bounded by the table width.
@@ -66,8 +69,13 @@ def univariate_aucs(features: DataFrame, cols: list[str], label: str = "target")
     counts = filled.groupBy("feature", "value").agg(
         F.sum(F.col(label).cast("long")).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    auc = auc_from_counts(counts)
-    return auc.select("feature", "auc", F.abs(F.col("auc") - 0.5).alias("strength"))
+    return auc_of_all(cols, auc_from_counts(counts))
+
+
+def auc_of_all(cols: list[str], aucs: DataFrame) -> DataFrame:
+    """(feature, auc, strength) of every column in ``cols``, null where ``aucs`` has no row."""
+    features = aucs.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return features.join(aucs, "feature", "left").select("feature", "auc", F.abs(F.col("auc") - 0.5).alias("strength"))
 
 
 def univariate_auc_ranking(spark: SparkSession, base_dir: str, k: int = 21) -> DataFrame:
@@ -81,13 +89,14 @@ def univariate_auc_ranking(spark: SparkSession, base_dir: str, k: int = 21) -> D
 UNIVARIATE_AUC_RANKING_SQL = _SQL_LATEST_LABELLED + """,
 med as (select feature, median(value) as m from latest group by feature),
 filled as (select feature, coalesce(value, m) as value, target from latest join med using (feature)),
-c as (select feature, value, sum(target) as pos, count(*) filter (where target = 0) as neg from filled group by all),
+c as (select feature, value, sum(target) as pos, count(*) filter (where target = 0) as neg
+      from filled where value is not null group by all),
 cc as (select *, sum(neg) over (partition by feature order by value rows unbounded preceding) as cum_neg from c),
 a as (select feature, sum(pos * (cum_neg - neg + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0) as auc
       from cc group by feature)
 select feature, auc, abs(auc - 0.5) as strength,
        (row_number() over (order by abs(auc - 0.5) desc nulls last, feature))::int as rank
-from a qualify rank <= 21"""
+from (select distinct feature from latest) left join a using (feature) qualify rank <= 21"""
 
 
 def class_density_top_features(spark: SparkSession, base_dir: str, k: int = 20, bins: int = 50) -> DataFrame:

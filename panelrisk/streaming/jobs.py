@@ -26,7 +26,7 @@ from panelrisk.functions.columns import (
 )
 from panelrisk.operators.denoise import SnapZeroOneModel
 from panelrisk.operators.metrics import risk_scores
-from panelrisk.operators.silver import SilverFit, silver_columns
+from panelrisk.operators.silver import REASON_OUT_OF_RANGE, SilverFit, out_of_range, silver_columns
 from panelrisk.sources.tables import STATEMENTS_SCHEMA, SUBMISSIONS_SCHEMA
 from panelrisk.spec import ROLE_ORDINAL, ColumnRoles
 from panelrisk.streaming import update_log
@@ -59,7 +59,7 @@ def run_silver_stream(
 ) -> None:
     """Append newly delivered valid records, in silver form, to ``target_dir/statements``.
 
-    Valid means a real statement date and a known D_63 code. Other rows go to
+    Valid means a real statement date, a known D_63 code and values that the silver columns can hold. Other rows go to
     ``target_dir/quarantine`` with their reason. Re-delivered records are dropped by
     streaming de-duplication on ``row_seq``. ``snap`` was fitted before the stream starts.
     Ordinal levels are stored as ``bigint``, so a later, larger level fits too. Runs until
@@ -68,8 +68,10 @@ def run_silver_stream(
     raw = read_stream(spark, source_dir, STATEMENTS_SCHEMA, files_per_trigger)
     dated = raw.withColumn("statement_date", parse_iso_date("S_2"))
     known = lookup(normalise_code_text("D_63"), codes.get("D_63", {})).isNotNull()
-    reason = F.when(F.col("statement_date").isNull(), "bad_date").when(~known, "bad_d63")
-    projection = silver_columns(roles, codes, SilverFit(snap, dict.fromkeys(roles.names(ROLE_ORDINAL), "bigint")))
+    fit = SilverFit(snap, dict.fromkeys(roles.names(ROLE_ORDINAL), "bigint"))
+    lost = out_of_range(roles, codes, fit)
+    reason = F.when(F.col("statement_date").isNull(), "bad_date").when(~known, "bad_d63").when(lost, REASON_OUT_OF_RANGE)
+    projection = silver_columns(roles, codes, fit)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one pass through the de-duplication state.

@@ -90,3 +90,11 @@ def test_approx_median_impute_keeps_values(spark, sf001):
     approx = A.approx_median_impute(spark, sf001)
     assert approx.count() == exact.count()
     assert approx.filter(F.col("value").isNull()).count() == 0
+
+
+def test_a_feature_without_values_has_a_null_auc(spark):
+    rows = [(i % 2, float(i % 5), None) for i in range(40)]
+    data = spark.createDataFrame(rows, "target int, full double, hollow double")
+    for aucs in (J.univariate_aucs(data, ["full", "hollow"]), A.binned_aucs(data, ["full", "hollow"])):
+        got = {r["feature"]: (r["auc"], r["strength"]) for r in aucs.collect()}
+        assert got["hollow"] == (None, None) and abs(got["full"][0] - 0.5) < 0.2
