@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every session of this library benefits from: UTC timestamps so that
@@ -55,7 +56,15 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return _full_address(sc, root.rstrip("/"))
+
+
+def _full_address(sc: SparkContext, path: str) -> str:
+    """``path`` with its file system, which readers other than Spark would otherwise not know."""
+    if "://" not in path:
+        plain = sc._jvm.org.apache.hadoop.fs.Path(path)
+        path = plain.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(plain).toString()
+    return path.replace("file:/", "file:///", 1) if path.startswith("file:/") and not path.startswith("file://") else path
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
