@@ -32,13 +32,12 @@ class WordEncoder(dict):
     Such a tokenizer gives a text the ids of its words, one after the other, so each
     different word needs encoding once. As a dictionary it holds the ids of the words
     (UTF-8) met so far, up to ``max_words``; rarer words are then encoded whenever a
-    batch brings them. Strings that look like special tokens are ordinary text.
+    batch brings them.
     """
 
     def __init__(self, path: str, max_words: int = 500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.pieces = self.tokenizer.model.tokenize
         self.max_words = max_words
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -56,7 +55,8 @@ class WordEncoder(dict):
     def _word(self, word: str) -> bytes:
         """A run of letters and the marks behind it are separate pieces to the tokenizer."""
         letters = word.rstrip(MARKS)
-        if not letters.isalpha():
+        # Some letters turn into a letter and a mark in lower case, which then joins the marks behind it.
+        if not letters.lower().isalpha():
             return self._plain(word)
         if letters != word:
             return self[letters.encode()] + self[word[len(letters) :].encode()]
