@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm import shared_files
+from panelrisk.llm import byte_pairs, shared_files
 from panelrisk.llm.decontamination import find_leaks
 from panelrisk.llm.language import fit_language, identify_language
 from panelrisk.llm.near_duplicates import group_near_duplicates
@@ -114,3 +114,15 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     store = shared_files.new_folder(spark, "tokens")
     index = write_tokens(table(spark, folder, "documents"), store)
     return read_tokens(index, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: checksums of its byte-pair ids and of the bytes that they decode to."""
+    vocabulary = byte_pairs.RankedBytes.load()
+    rows = byte_pairs.decode(byte_pairs.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
