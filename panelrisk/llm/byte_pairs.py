@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,11 @@ MAPS = 65521
 
 # Bits of an id and of a place in a word; the id of all ones means none.
 ID_BITS, PLACE_BITS = 17, 29
+JOINED = ID_BITS + PLACE_BITS
 NONE = (1 << ID_BITS) - 1
-PLACES = ((1 << PLACE_BITS) - 1) << ID_BITS
+PLACE_AND_ID = (1 << JOINED) - 1
+PLACES = PLACE_AND_ID - NONE
+END = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -57,20 +60,16 @@ class RankedBytes:
         return max(self.ranks.values()) + 1
 
     def pair_maps(self) -> Column:
-        """A literal: small maps from a pair of ids, as one number, to the id of the joined bytes."""
+        """A literal: small maps from a pair of ids, as one number, to the shifted id of the joined bytes."""
         maps: list[dict[int, int]] = [{} for _ in range(MAPS)]
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pair = left << ID_BITS | right
-                    maps[pair % MAPS][pair] = rank
+                    maps[pair % MAPS][pair] = rank << JOINED
         return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
-    def byte_ids(self) -> Column:
-        """A literal: the id of each single byte."""
-        return F.from_json(F.lit(json.dumps([self.ranks[bytes([b])] for b in range(256)])), "array<bigint>")
-
     def pieces(self) -> list[bytes]:
         """The bytes of each id."""
         out = [b""] * self.size
@@ -80,108 +79,81 @@ class RankedBytes:
 
 
 def merge_words(words: Column, vocabulary: RankedBytes) -> Column:
-    """The ids of each word in an array of words.
+    """The ids of each word in an array of words, which are given as the ids of their bytes.
 
     A piece of a word is one number: the id that it would join to with the next piece, then
     its place, then its own id. So the least number is the pair to merge, leftmost among equals.
     """
+    none = F.lit(NONE << JOINED)
 
-    def with_tables(tables: Column) -> Column:
-        def id_of(piece: Column) -> Column:
-            return piece.bitwiseAND(NONE)
-
-        def piece(place: Column, own: Column, following: Column) -> Column:
-            pair = F.shiftleft(own, ID_BITS).bitwiseOR(following)
-            joined = F.try_element_at(F.get(tables["maps"], (pair % MAPS).cast("int")), pair)
-            return F.shiftleft(F.coalesce(joined, F.lit(NONE)), ID_BITS + PLACE_BITS).bitwiseOR(place).bitwiseOR(own)
+    def with_maps(maps: Column) -> Column:
+        def joined(left: Column, right: Column) -> Column:
+            pair = F.shiftleft(left, ID_BITS).bitwiseOR(right)
+            return F.coalesce(F.try_element_at(F.get(maps, (pair % MAPS).cast("int")), pair), none)
 
         def step(pieces: Column, _: Column) -> Column:
             def merge(least: Column) -> Column:
-                new = F.shiftright(least, ID_BITS + PLACE_BITS)
+                new = F.shiftright(least, JOINED)
 
                 def around(at: Column) -> Column:
-                    def change(x: Column, i: Column) -> Column:
-                        own_place = x.bitwiseAND(PLACES)
-                        return (
-                            F.when(F.abs(i - at) > 1, x)
-                            .when(i == at, piece(own_place, new, id_of(F.get(pieces, i + 2))))
-                            .when(i < at, piece(own_place, id_of(x), new))
-                            .otherwise(-1)
-                        )
+                    # ``at`` counts from one, and a piece that joins with nothing stands before the first.
+                    before, behind = F.get(pieces, at - 2), F.get(pieces, at + 1)
+                    changed = F.array(
+                        joined(before.bitwiseAND(NONE), new).bitwiseOR(before.bitwiseAND(PLACE_AND_ID)),
+                        joined(new, behind.bitwiseAND(NONE)).bitwiseOR(least.bitwiseAND(PLACES)).bitwiseOR(new),
+                    )
+                    return F.concat(F.slice(pieces, 1, at - 2), changed, F.slice(pieces, at + 2, END))
 
-                    return F.array_remove(F.transform(pieces, change), F.lit(-1).cast("bigint"))
-
-                return F.when(new == NONE, pieces).otherwise(let((F.array_position(pieces, least) - 1).cast("int"), around))
+                return F.when(least >= none, pieces).otherwise(let(F.array_position(pieces, least).cast("int"), around))
 
             return let(F.array_min(pieces), merge)
 
         def merged(ids: Column) -> Column:
-            places = F.transform(ids, lambda x, i: piece(F.shiftleft(i.cast("bigint"), ID_BITS), x, F.get(ids, i + 1)))
-            return F.aggregate(ids, places, step, lambda pieces: F.transform(pieces, id_of))
+            def piece(own: Column, i: Column) -> Column:
+                return joined(own, F.get(ids, i + 1)).bitwiseOR(F.shiftleft(i.cast("bigint"), ID_BITS)).bitwiseOR(own)
 
-        def one(word: Column) -> Column:
-            letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-            return let(F.transform(letters, lambda c: F.get(tables["bytes"], F.ascii(c))), merged)
+            pieces = F.concat(F.array(F.lit(NONE << JOINED | NONE)), F.transform(ids, piece))
+            return F.aggregate(ids, pieces, step, lambda done: F.transform(F.slice(done, 2, END), lambda x: x.bitwiseAND(NONE)))
 
-        return F.transform(words, one)
+        return F.transform(words, merged)
 
-    return let(F.struct(vocabulary.pair_maps().alias("maps"), vocabulary.byte_ids().alias("bytes")), with_tables)
+    return let(vocabulary.pair_maps(), with_maps)
 
 
-class WordNumbers:
+class WordNumbers(dict):
     """Numbers the words of a task in order of their first use.
 
-    A word that is itself in the vocabulary has its id as number. Of the text between two
-    single spaces, which other text cannot change, the numbers are kept as well.
+    A word that is itself in the vocabulary has its id as number.
     """
 
     def __init__(self, vocabulary: RankedBytes, pattern: str):
-        self.find = regex.compile(pattern).findall
-        self.first = vocabulary.size
-        self.known = {token.decode(): rank for token, rank in vocabulary.ranks.items() if _is_text(token)}
+        super().__init__()
+        self.find, self.vocabulary = regex.compile(pattern).findall, vocabulary
+        self.byte_ids = [vocabulary.ranks[bytes([b])] for b in range(256)]
         self.restart()
 
     def restart(self) -> None:
-        self.new: dict[str, int] = {}
-        self.between: dict[str, bytes | None] = {}
-        self.sent = 0
-
-    def _numbers(self, text: str) -> bytes:
-        known, new, out = self.known, self.new, array("i")
-        for word in self.find(text):
-            number = known.get(word)
-            out.append(self.first + new.setdefault(word, len(new)) if number is None else number)
-        return out.tobytes()
+        self.clear()
+        self.n_new, self.unsent = 0, []
+
+    def __missing__(self, word: str) -> int:
+        raw = word.encode()
+        number = self.vocabulary.ranks.get(raw)
+        if number is None:
+            number = self.vocabulary.size + self.n_new
+            self.n_new += 1
+            self.unsent.append([self.byte_ids[b] for b in raw])
+        self[word] = number
+        return number
 
     def of(self, text: str) -> bytes:
         """The numbers of all words of a text, as 32-bit integers."""
-        head, *parts = text.split(" ")
-        between, found = self.between, []
-        for part in parts:
-            numbers = between.get(part, self)
-            if numbers is self:
-                # White space beside the single space would belong to the same run.
-                alone = part and not part[0].isspace() and not part[-1].isspace()
-                numbers = between[part] = self._numbers(" " + part) if alone else None
-            if numbers is None:
-                return self._numbers(text)
-            found.append(numbers)
-        if head[-1:].isspace() or not head and parts and text[:2].isspace():
-            return self._numbers(text)
-        return self._numbers(head) + b"".join(found)
-
-    def unsent(self) -> list[str]:
-        """The words numbered since the last call."""
-        words = list(islice(self.new, self.sent, None))
-        self.sent = len(self.new)
-        return words
-
+        return array("i", map(self.__getitem__, self.find(text))).tobytes()
 
-def _is_text(token: bytes) -> bool:
-    try:
-        return bool(token.decode())
-    except UnicodeDecodeError:
-        return False
+    def take_unsent(self) -> list[list[int]]:
+        """The words numbered since the last call, each as the ids of its bytes."""
+        words, self.unsent = self.unsent, []
+        return words
 
 
 class WordIds:
@@ -221,12 +193,12 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
         for batch in column_pieces(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
-                if len(numbers.new) > max_words:
+                if len(numbers) > max_words:
                     numbers.restart()
                     anew = True
-                rows.append((numbers.of(text or ""), numbers.unsent(), anew))
+                rows.append((numbers.of(text or ""), numbers.take_unsent(), anew))
                 anew = False
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.list_(pa.string()), pa.bool_()))]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.list_(pa.list_(pa.int64())), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "numbers", "words", "anew"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +217,7 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
                     lists = pa.ListArray.from_arrays(pa.array(before[sizes], pa.int32()), pa.array(ids))
                     yield pa.RecordBatch.from_arrays([row.column("doc_id"), lists], ["doc_id", "ids"])
 
-    words = docs.select("doc_id", "text").mapInArrow(number, f"doc_id {key}, numbers binary, words array<string>, anew boolean")
+    words = docs.select("doc_id", "text").mapInArrow(number, f"doc_id {key}, numbers binary, words array<array<bigint>>, anew boolean")
     merged = merge_words(F.col("words"), vocabulary).cast("array<array<int>>")
     return words.select("doc_id", "numbers", "anew", merged.alias("merged")).mapInArrow(look_up, f"doc_id {key}, ids array<int>")
 
@@ -254,10 +226,17 @@ def decode(encoded: DataFrame, vocabulary: RankedBytes) -> DataFrame:
     """The rows of ``encode`` with their bytes as ``decoded``: the pieces of all ids, joined."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary.pieces()
+        pieces = pa.array(vocabulary.pieces(), pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                ids = part.column("ids")
+                # The chosen pieces lie end to end in memory, so a text begins where its first piece does.
+                chosen = pieces.take(ids.flatten())
+                ends = np.frombuffer(chosen.buffers()[1], np.int64)[: len(chosen) + 1]
+                rows = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+                texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends[rows]), chosen.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.binary())], [*part.schema.names, "decoded"])
 
     key = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(join, f"doc_id {key}, ids array<int>, decoded binary")

@@ -48,5 +48,6 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(spark):
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     words = ["".join(DRAW.choice("aabc") for _ in range(DRAW.randrange(1, 14))) for _ in range(400)]
-    got = spark.createDataFrame([(words,)], "words array<string>").select(merge_words(F.col("words"), vocabulary)).first()[0]
+    as_ids = [list(w.encode()) for w in words]
+    got = spark.createDataFrame([(as_ids,)], "words array<array<bigint>>").select(merge_words(F.col("words"), vocabulary)).first()[0]
     assert got == [by_hand(w.encode()) for w in words]
