@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.llm import byte_pairs, shared_files
 from panelrisk.llm.decontamination import find_leaks
 from panelrisk.llm.language import fit_language, identify_language
+from panelrisk.llm.lexical_search import search
 from panelrisk.llm.near_duplicates import group_near_duplicates
 from panelrisk.llm.packing import pack
 from panelrisk.llm.personal_data import KINDS as PERSONAL_KINDS
@@ -126,3 +127,8 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each test item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
