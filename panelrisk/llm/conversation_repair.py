@@ -10,6 +10,7 @@ neighbouring spans combine into one of double length, and insertions close each
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -125,19 +126,18 @@ def edited(messages: list[tuple[str, str]], at: int, edits: str) -> list[tuple[s
     return out
 
 
-CELL = "array<struct<p: int, q: int, cost: long, edits: string>>"
 BEST = "struct<cost: long, parts: array<struct<slice: int, at: int, edits: string>>>"
 MESSAGES = "array<struct<role: string, text: string>>"
 
 
 def _span_cell(symbols: pd.Series) -> pd.Series:
-    return symbols.map(lambda x: [(p, q, cost, edits) for (p, q), (cost, edits) in parse(x).items()])
+    return symbols.map(lambda x: json.dumps([(*ends, *best) for ends, best in parse(x).items()]))
 
 
 def _cheapest(slices: pd.Series, cells: pd.Series) -> pd.DataFrame:
     rows = []
     for numbers, spans in zip(slices, cells):
-        cost, parts = cheapest([{(c["p"], c["q"]): (c["cost"], c["edits"]) for c in span} for span in spans])
+        cost, parts = cheapest([{(p, q): (cost, edits) for p, q, cost, edits in json.loads(span)} for span in spans])
         rows.append((cost, [(int(k), at, edits) for k, (at, edits) in zip(numbers, parts)]))
     return pd.DataFrame(rows, columns=["cost", "parts"])
 
@@ -210,7 +210,7 @@ def repair(rows: DataFrame) -> Repaired:
     slices = parts.groupBy("conv_id", "slice").agg(narrow.alias("all"), F.min("turn").alias("low"), F.max("turn").alias("high"), *sums)
     joined = lambda field: F.array_join(F.transform("all", lambda x: x[field]), "")
     turns = F.size(F.array_distinct(F.filter(F.transform("all", lambda x: x["turn"]), lambda t: t.isNotNull())))
-    slices = slices.select("*", F.pandas_udf(_span_cell, CELL)(joined("symbols")).alias("cell"), joined("letters").alias("letters"), turns.alias("turns"))
+    slices = slices.select("*", F.pandas_udf(_span_cell, "string")(joined("symbols")).alias("cell"), joined("letters").alias("letters"), turns.alias("turns"))
     state = F.array_sort(F.collect_list(F.struct("slice", "cell", "letters", "low", "high", "turns")))
     whole = slices.groupBy("conv_id").agg(state.alias("slices"), F.min("low").alias("low"), F.max("high").alias("high"), *[F.sum(k).alias(k) for k in faults])
     field = lambda name: F.transform("slices", lambda x: x[name])

@@ -52,6 +52,7 @@ def test_repairs_are_the_cheapest(spark):
     chats = {i: [(DRAW.choice([None, *range(6)]), DRAW.choice(roles), DRAW.choice(texts)) for _ in range(DRAW.randrange(1, 8))] for i in range(150)}
     # A long one spans several slices; a null id is a conversation too.
     chats[500] = [(t, DRAW.choice(roles[:4]), f"{DRAW.randrange(300)}.") for t in range(400)]
+    chats[501] = [(t, "user", "" if t < 150 else f"{t}?") for t in range(300)]
     chats[None] = [(0, "user", "Hi."), (1, "assistant", "Yes.")]
     rows = [(k, *r, "x") for k, chat in chats.items() for r in chat]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, fault string").repartition(4)
