@@ -168,9 +168,9 @@ def _sliced(rows: DataFrame) -> DataFrame:
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     rows = rows.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text"))
-    copies = saved(rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("n")).withColumn("digest", F.md5("text")), "messages")
+    copies = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("n")).withColumn("digest", F.md5("text"))
     order = F.struct(F.col("turn").isNotNull().alias("known"), "turn")
-    first = copies.groupBy("conv_id", "role", "digest").agg(F.min(order).alias("first"))
+    first = rows.groupBy("conv_id", "role", F.md5("text").alias("digest")).agg(F.min(order).alias("first"))
     marked = _same(copies, first, ["conv_id", "role", "digest"], "inner")
     text = F.col("text")
     fault = (
@@ -226,7 +226,6 @@ def repair(rows: DataFrame) -> Repaired:
         (F.length(letters) - 1 - legal).cast("long").alias("illegal"),
         F.pandas_udf(_cheapest, BEST)(field("slice"), field("cell")).alias("best"),
     )
-    whole = saved(whole, "repairs")
     edits = F.array_join(F.transform("best.parts", lambda x: x["edits"]), "")
     summary = whole.select("conv_id", "gaps", *faults, "illegal", F.col("best.cost").alias("cost"), edits.alias("edits"))
     chosen = whole.select("conv_id", F.inline("best.parts"))
