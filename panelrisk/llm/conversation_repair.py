@@ -226,6 +226,8 @@ def repair(rows: DataFrame) -> Repaired:
         (F.length(letters) - 1 - legal).cast("long").alias("illegal"),
         F.pandas_udf(_cheapest, BEST)(field("slice"), field("cell")).alias("best"),
     )
+    # Both results read this table; without it, each would parse all slices again.
+    whole = saved(whole, "repaired-conversations")
     edits = F.array_join(F.transform("best.parts", lambda x: x["edits"]), "")
     summary = whole.select("conv_id", "gaps", *faults, "illegal", F.col("best.cost").alias("cost"), edits.alias("edits"))
     chosen = whole.select("conv_id", F.inline("best.parts"))
