@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm import boosting
 from panelrisk.llm.shared_files import saved
-from panelrisk.llm.spans import apart_from, as_spans, let, matches
+from panelrisk.llm.spans import apart_from, as_spans, compared, let, matches, part, pieces
 
 # Possessive repeats and look-behinds find the same matches as the plain formats,
 # without trying every start within a long run of characters.
@@ -70,16 +70,17 @@ def known_formats(text: Column) -> Column:
     )
 
 
-def candidates(text: Column) -> Column:
+def candidates(text: Column, cut: Column) -> Column:
     """Everything that looks at all like personal data, with generous limits.
 
     Of a run of digits, the single numbers in it are proposed too; runs of more than 19
-    digits are too long for any one number and are proposed only in parts.
+    digits are too long for any one number and are proposed only in parts. ``cut`` has the
+    ``pieces`` of the text.
     """
 
     def parts(start: Column) -> Column:
-        ahead = F.substring(text, start["start"] + 1, F.lit(24))
-        values = F.array(*[F.regexp_extract(ahead, f"^(?:{part})(?![0-9])", 0) for part in CARD_PARTS])
+        ahead = part(cut, start["start"], 24)
+        values = F.array(*[F.regexp_extract(ahead, f"^(?:{form})(?![0-9])", 0) for form in CARD_PARTS])
         place = lambda v: F.struct(start["start"].alias("start"), (start["start"] + F.length(v)).alias("end"), v.alias("value"))
         return F.transform(F.filter(values, lambda v: v != ""), place)
 
@@ -90,27 +91,27 @@ def candidates(text: Column) -> Column:
         F.flatten(F.transform(matches(text, CARD_START, has_digit), parts)),
         matches(text, PHONE_PART, text.contains("+")),
     )
-    return F.array_distinct(found)
+    return let(F.array_sort(found), lambda all: F.filter(all, lambda m, i: (i == 0) | (m != F.get(all, i - 1))))
 
 
-def _before(text: Column, m: Column) -> Column:
-    return F.substring(text, F.greatest(m["start"] - CONTEXT + 1, F.lit(1)), F.least(m["start"], F.lit(CONTEXT)))
+def _before(cut: Column, m: Column) -> Column:
+    return part(cut, F.greatest(m["start"] - CONTEXT, F.lit(0)), F.least(m["start"], F.lit(CONTEXT)))
 
 
-def plausible(text: Column, m: Column) -> Column:
+def plausible(cut: Column, m: Column) -> Column:
     """Whether a candidate holds up by itself: its form, its length, the Luhn test of cards and what stands around it."""
     value, digits = m["value"], F.length(_digits(m["value"]))
-    joined = _before(text, m).rlike(r"[\p{L}\p{N}]$") | F.substring(text, m["end"] + 1, F.lit(1)).rlike(r"[\p{L}\p{N}]")
+    joined = _before(cut, m).rlike(r"[\p{L}\p{N}]$") | part(cut, m["end"], 1).rlike(r"[\p{L}\p{N}]")
     card = value.rlike(f"^{CARD}$") & digits.between(12, 19) & _luhn(_digits(value))
-    phone = digits.between(9, 15) & (value.rlike(f"^{PHONE_PART}$") | _before(text, m).rlike(PHONE_HINTS))
+    phone = digits.between(9, 15) & (value.rlike(f"^{PHONE_PART}$") | _before(cut, m).rlike(PHONE_HINTS))
     return F.when(value.contains("@"), value.rlike(MAIL)).otherwise(~joined & (value.rlike(OCTETS) | card | phone))
 
 
-def features(text: Column, m: Column) -> list[Column]:
+def features(cut: Column, m: Column) -> list[Column]:
     """Format and context of a candidate, in the order of ``FEATURES``."""
     value = m["value"]
-    before = _before(text, m)
-    after = F.substring(text, m["end"] + 1, F.lit(1))
+    before = _before(cut, m)
+    after = part(cut, m["end"], 1)
     return [
         f.cast("double")
         for f in (
@@ -147,11 +148,12 @@ def fit_candidates(docs: DataFrame, *, max_examples: int = 50_000, precision: fl
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(text.alias("text")).where(text.rlike("[0-9@]"))
-    rows = rows.select("text", known_formats(F.col("text")).alias("known"), candidates(F.col("text")).alias("found"))
+    text, cut = F.col("text"), F.col("cut")
+    rows = rows.select("text", pieces(text).alias("cut"))
+    rows = rows.select("cut", compared(candidates(text, cut), known_formats(text)).alias("found"))
 
     def example(m: Column) -> Column:
-        new = ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return F.struct(plausible(F.col("text"), m).alias("right"), new.alias("new"), F.array(*features(F.col("text"), m)).alias("x"))
+        return F.struct(plausible(cut, m).alias("right"), m["apart"].alias("new"), F.array(*features(cut, m)).alias("x"))
 
     counted = rows.select(F.inline(F.transform("found", example))).groupBy("right", "new", "x").agg(F.count("*").alias("n"))
     counted = saved(counted, "personal-data-examples")
@@ -190,9 +192,9 @@ def find_personal_data(text: Column, model: CandidateModel) -> Column:
         kind = F.element_at(F.array(*map(F.lit, KINDS)), resembles(m) + 1)
         return F.struct(m["start"].alias("start"), resembles(m).alias("rank"), m["end"].alias("end"), kind.alias("kind"))
 
-    def accepted(m: Column) -> Column:
+    def accepted(cut: Column, m: Column) -> Column:
         judge = lambda f: model.trees.margin_column([f[i] for i in range(len(FEATURES))]) >= F.lit(model.least_margin)
-        return let(F.array(*features(text, m)), judge)
+        return let(F.array(*features(cut, m)), judge)
 
     def untangled(new: Column) -> Column:
         """Without spans inside longer ones, and without those that reach from one number into the next."""
@@ -206,11 +208,14 @@ def find_personal_data(text: Column, model: CandidateModel) -> Column:
 
         return F.filter(new, stays)
 
+    def added(cut: Column, base: Column) -> Column:
+        new = F.filter(apart_from(candidates(text, cut), base), lambda m: accepted(cut, m))
+        return let(new, lambda found: F.transform(untangled(found), span))
+
     def both(base: Column) -> Column:
         more = base
         if model.trees is not None and np.isfinite(model.least_margin):
-            new = F.array_sort(F.filter(apart_from(candidates(text), base), accepted))
-            more = F.concat(base, let(new, lambda found: F.transform(untangled(found), span)))
+            more = F.concat(base, let(pieces(text), lambda cut: added(cut, base)))
         return F.struct(F.array_sort(base).alias("base"), F.array_sort(more).alias("spans"))
 
     return let(known_formats(text), both)
