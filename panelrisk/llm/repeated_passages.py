@@ -129,6 +129,23 @@ def _suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
         key, done = rank * np.uint64(len(rank) + 1) + follow, 2 * done
 
 
+def _with_equals(rows: np.ndarray, used: np.ndarray, length: int) -> np.ndarray:
+    """The ``used`` windows whose hash occurs more than once: all that have an equal, and hardly any other."""
+    hashed, width = rows.astype(np.uint64) + np.uint64(1), 1
+    while 2 * width <= length:
+        hashed = hashed[:, :-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + hashed[:, width:]
+        width *= 2
+    row, at = np.nonzero(used)
+    found = mixed(mixed(hashed[row, at]) + hashed[row, at + length - width])
+    order = np.argsort(found)
+    same = found[order][1:] == found[order][:-1]
+    again = np.zeros(len(found), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    out = np.zeros(used.shape, bool)
+    out[row[again], at[again]] = True
+    return out
+
+
 def earlier_matches(rows: np.ndarray, used: np.ndarray, length: int) -> np.ndarray:
     """Which windows of ``length`` bytes also start earlier.
 
@@ -136,7 +153,16 @@ def earlier_matches(rows: np.ndarray, used: np.ndarray, length: int) -> np.ndarr
     the suffix array of all rows, suffixes that agree on ``length`` bytes are neighbours,
     in order of position. So a suffix has a longest previous factor of at least
     ``length`` exactly if its previous smaller position in that order is a neighbour.
+    Windows without an equal are left out before, as sorting suffixes takes most of the time.
     """
+    found, used = np.zeros(used.shape, bool), _with_equals(rows, used, length)
+    some = used.any(axis=1)
+    if some.any():
+        found[some] = _neighbours_match(rows[some], used[some], length)
+    return found
+
+
+def _neighbours_match(rows: np.ndarray, used: np.ndarray, length: int) -> np.ndarray:
     half = 1 << ((length - 1).bit_length() - 1)
     rank, at = _suffix_ranks(rows.ravel(), half), np.flatnonzero(used.ravel())
     head, tail = rank[at], rank[at + length - half]

@@ -142,6 +142,22 @@ def test_repeats_match_every_window(docs, empty, monkeypatch, hot):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_only_rows_with_equal_windows_are_sorted_by_suffix(monkeypatch):
+    letters = np.random.default_rng(4)
+    rows = letters.integers(97, 123, (60, 168)).astype(np.uint8)
+    rows[40, 10:130] = rows[7, 5:125]
+    used, seen, expected = np.ones((60, 168), bool), set(), np.zeros((60, 168), bool)
+    used[:, 69:] = False
+    for i, at in np.argwhere(used):
+        window = rows[i, at : at + 100].tobytes()
+        expected[i, at] = window in seen
+        seen.add(window)
+    sorted_bytes, ranks = [], repeated_passages._suffix_ranks
+    monkeypatch.setattr(repeated_passages, "_suffix_ranks", lambda data, width: (sorted_bytes.append(len(data)), ranks(data, width))[1])
+    assert (repeated_passages.earlier_matches(rows, used, 100) == expected).all() and expected.sum() == 21
+    assert sorted_bytes == [2 * 168]
+
+
 def test_leaks_are_cut_out(spark, docs, empty):
     items = [("a", PASSAGE), ("b", None), ("c", "one two"), ("d", "!!"), ("e", "nowhere to be seen in any of these texts at all")]
     tests = spark.createDataFrame(items, "item_id string, text string")
