@@ -186,7 +186,7 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
     All rows count, also those that repeat an id or have none. Nothing is shuffled. A task
     holds up to ``max_words`` different words, and then starts its table anew.
     """
-    key = docs.schema["doc_id"].dataType.simpleString()
+    key, size = docs.schema["doc_id"].dataType.simpleString(), vocabulary.size
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, anew = WordNumbers(vocabulary, pattern), False
@@ -202,7 +202,7 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "numbers", "words", "anew"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordIds(vocabulary.size)
+        table = WordIds(size)
         for batch in batches:
             starts = np.flatnonzero(batch.column("anew").to_numpy(zero_copy_only=False))
             for a, b in pairwise(sorted({0, *starts.tolist(), len(batch)})):
@@ -224,9 +224,9 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
 
 def decode(encoded: DataFrame, vocabulary: RankedBytes) -> DataFrame:
     """The rows of ``encode`` with their bytes as ``decoded``: the pieces of all ids, joined."""
+    pieces = pa.array(vocabulary.pieces(), pa.large_binary())
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(vocabulary.pieces(), pa.large_binary())
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
