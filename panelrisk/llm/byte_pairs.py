@@ -1,20 +1,18 @@
 """Byte-pair encoding of texts with a table of ranked byte strings, and decoding.
 
 A text is cut into words by a pattern. The bytes of a word are merged pair by pair, always
-the leftmost pair whose joined bytes have the lowest rank, until no pair has one. That fold
-is a Spark expression and runs once for each word that is new to a task; documents then
-take the ids of their words from a table that grows with the task.
+the leftmost pair whose joined bytes have the lowest rank, until no pair has one. Each word
+is merged once for each task that meets it; documents take the ids of their words from a
+table that grows with the task.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -24,23 +22,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.spans import let
 from panelrisk.llm.texts import column_pieces
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pairs are looked up in one of this many small maps, since Spark searches a map entry by entry.
-# A prime, so that the remainder depends on both ids of a pair.
-MAPS = 65521
-
-# Bits of an id and of a place in a word; the id of all ones means none.
-ID_BITS, PLACE_BITS = 17, 29
-JOINED = ID_BITS + PLACE_BITS
-NONE = (1 << ID_BITS) - 1
-PLACE_AND_ID = (1 << JOINED) - 1
-PLACES = PLACE_AND_ID - NONE
-END = 1 << 30
+# The rank of two pieces that do not join.
+NONE = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -55,129 +43,55 @@ class RankedBytes:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    @cached_property
-    def size(self) -> int:
-        return max(self.ranks.values()) + 1
-
-    def pair_maps(self) -> Column:
-        """A literal: small maps from a pair of ids, as one number, to the shifted id of the joined bytes."""
-        maps: list[dict[int, int]] = [{} for _ in range(MAPS)]
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pair = left << ID_BITS | right
-                    maps[pair % MAPS][pair] = rank << JOINED
-        return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+    def merge(self, word: bytes) -> list[int]:
+        """The ids of a word."""
+        rank, parts = self.ranks.get, [word[i : i + 1] for i in range(len(word))]
+        # The rank that each piece would have when joined with the next.
+        joined = [rank(a + b, NONE) for a, b in pairwise(parts)]
+        while joined and (least := min(joined)) < NONE:
+            i = joined.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = rank(parts[i - 1] + parts[i], NONE)
+            if i < len(joined):
+                joined[i] = rank(parts[i] + parts[i + 1], NONE)
+        return [self.ranks[part] for part in parts]
 
     def pieces(self) -> list[bytes]:
         """The bytes of each id."""
-        out = [b""] * self.size
+        out = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             out[rank] = token
         return out
 
 
 def merge_words(words: Column, vocabulary: RankedBytes) -> Column:
-    """The ids of each word in an array of words, which are given as the ids of their bytes.
-
-    A piece of a word is one number: the id that it would join to with the next piece, then
-    its place, then its own id. So the least number is the pair to merge, leftmost among equals.
-    """
-    none = F.lit(NONE << JOINED)
-
-    def with_maps(maps: Column) -> Column:
-        def joined(left: Column, right: Column) -> Column:
-            pair = F.shiftleft(left, ID_BITS).bitwiseOR(right)
-            return F.coalesce(F.try_element_at(F.get(maps, (pair % MAPS).cast("int")), pair), none)
-
-        def step(pieces: Column, _: Column) -> Column:
-            def merge(least: Column) -> Column:
-                new = F.shiftright(least, JOINED)
-
-                def around(at: Column) -> Column:
-                    # ``at`` counts from one, and a piece that joins with nothing stands before the first.
-                    before, behind = F.get(pieces, at - 2), F.get(pieces, at + 1)
-                    changed = F.array(
-                        joined(before.bitwiseAND(NONE), new).bitwiseOR(before.bitwiseAND(PLACE_AND_ID)),
-                        joined(new, behind.bitwiseAND(NONE)).bitwiseOR(least.bitwiseAND(PLACES)).bitwiseOR(new),
-                    )
-                    return F.concat(F.slice(pieces, 1, at - 2), changed, F.slice(pieces, at + 2, END))
-
-                return F.when(least >= none, pieces).otherwise(let(F.array_position(pieces, least).cast("int"), around))
-
-            return let(F.array_min(pieces), merge)
-
-        def merged(ids: Column) -> Column:
-            def piece(own: Column, i: Column) -> Column:
-                return joined(own, F.get(ids, i + 1)).bitwiseOR(F.shiftleft(i.cast("bigint"), ID_BITS)).bitwiseOR(own)
-
-            pieces = F.concat(F.array(F.lit(NONE << JOINED | NONE)), F.transform(ids, piece))
-            return F.aggregate(ids, pieces, step, lambda done: F.transform(F.slice(done, 2, END), lambda x: x.bitwiseAND(NONE)))
-
-        return F.transform(words, merged)
+    """The ids of each word in an array of words, which are given as the ids of their bytes."""
+    pieces = vocabulary.pieces()
 
-    return let(vocabulary.pair_maps(), with_maps)
+    def merged(found):
+        return found and [vocabulary.merge(b"".join(pieces[i] for i in word)) for word in found]
 
+    return F.udf(merged, "array<array<bigint>>")(words)
 
-class WordNumbers(dict):
-    """Numbers the words of a task in order of their first use.
 
-    A word that is itself in the vocabulary has its id as number.
-    """
+class WordIds(dict):
+    """The ids of each word that was asked for, as 32-bit integers."""
 
     def __init__(self, vocabulary: RankedBytes, pattern: str):
         super().__init__()
         self.find, self.vocabulary = regex.compile(pattern).findall, vocabulary
-        self.byte_ids = [vocabulary.ranks[bytes([b])] for b in range(256)]
-        self.restart()
-
-    def restart(self) -> None:
-        self.clear()
-        self.n_new, self.unsent = 0, []
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> bytes:
         raw = word.encode()
-        number = self.vocabulary.ranks.get(raw)
-        if number is None:
-            number = self.vocabulary.size + self.n_new
-            self.n_new += 1
-            self.unsent.append([self.byte_ids[b] for b in raw])
-        self[word] = number
-        return number
+        whole = self.vocabulary.ranks.get(raw)
+        self[word] = ids = array("i", self.vocabulary.merge(raw) if whole is None else [whole]).tobytes()
+        return ids
 
     def of(self, text: str) -> bytes:
-        """The numbers of all words of a text, as 32-bit integers."""
-        return array("i", map(self.__getitem__, self.find(text))).tobytes()
-
-    def take_unsent(self) -> list[list[int]]:
-        """The words numbered since the last call, each as the ids of its bytes."""
-        words, self.unsent = self.unsent, []
-        return words
-
-
-class WordIds:
-    """The ids of numbered words, end to end, and where those of each word lie."""
-
-    def __init__(self, vocabulary_size: int):
-        self.size = vocabulary_size
-        self.restart()
-
-    def restart(self) -> None:
-        self.ids = np.arange(self.size, dtype=np.int32)
-        self.ends = np.arange(self.size + 1, dtype=np.int64)
-
-    def add(self, lists: pa.ListArray) -> None:
-        """Append the ids of further words."""
-        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
-        self.ids = np.concatenate([self.ids, lists.flatten().to_numpy(zero_copy_only=False)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
-
-    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words, end to end, and how many ids stand before each word (and in all)."""
-        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], sizes)], before
+        """The ids of all words of a text."""
+        return b"".join(map(self.__getitem__, self.find(text)))
 
 
 def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_words: int = 500_000) -> DataFrame:
@@ -186,40 +100,21 @@ def encode(docs: DataFrame, vocabulary: RankedBytes, pattern: str = WORDS, max_w
     All rows count, also those that repeat an id or have none. Nothing is shuffled. A task
     holds up to ``max_words`` different words, and then starts its table anew.
     """
-    key, size = docs.schema["doc_id"].dataType.simpleString(), vocabulary.size
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, anew = WordNumbers(vocabulary, pattern), False
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordIds(vocabulary, pattern)
         for batch in column_pieces(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
-                if len(numbers) > max_words:
-                    numbers.restart()
-                    anew = True
-                rows.append((numbers.of(text or ""), numbers.take_unsent(), anew))
-                anew = False
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.list_(pa.list_(pa.int64())), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "numbers", "words", "anew"])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordIds(size)
-        for batch in batches:
-            starts = np.flatnonzero(batch.column("anew").to_numpy(zero_copy_only=False))
-            for a, b in pairwise(sorted({0, *starts.tolist(), len(batch)})):
-                part = batch.slice(a, b - a)
-                if part.column("anew")[0].as_py():
-                    table.restart()
-                table.add(part.column("merged").flatten())
-                for row in column_pieces([part], "numbers"):
-                    numbers = row.column("numbers")
-                    sizes = np.concatenate([[0], np.cumsum(pc.binary_length(numbers).to_numpy(zero_copy_only=False))]) // 4
-                    ids, before = table.of(np.frombuffer(b"".join(numbers.to_pylist()), np.int32))
-                    lists = pa.ListArray.from_arrays(pa.array(before[sizes], pa.int32()), pa.array(ids))
-                    yield pa.RecordBatch.from_arrays([row.column("doc_id"), lists], ["doc_id", "ids"])
-
-    words = docs.select("doc_id", "text").mapInArrow(number, f"doc_id {key}, numbers binary, words array<array<bigint>>, anew boolean")
-    merged = merge_words(F.col("words"), vocabulary).cast("array<array<int>>")
-    return words.select("doc_id", "numbers", "anew", merged.alias("merged")).mapInArrow(look_up, f"doc_id {key}, ids array<int>")
+                if len(words) > max_words:
+                    words.clear()
+                rows.append(words.of(text or ""))
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {key}, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: RankedBytes) -> DataFrame:
